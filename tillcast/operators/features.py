@@ -36,7 +36,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import lines as L
-from tillcast.functions.months import month_start, month_start_date, next_month_start, normalise_months
+from tillcast.functions.months import add_months, month_start, month_start_date, normalise_months
 from tillcast.settings import DEFAULT_RULES, FEATURE_COLUMNS, LineRules
 
 _ITEM, _INVOICE, _DAY = 1, 2, 3
@@ -219,7 +219,7 @@ def _feature_columns(h: DataFrame) -> list[Column]:
 def snapshots(lines: DataFrame, targets: Iterable[str], rules: LineRules = DEFAULT_RULES) -> DataFrame:
     """Labelled snapshots of every target month, stacked, with ``target_month``."""
     target_list = normalise_months(targets)
-    months = customer_months(lines, until_month=_after(target_list[-1]), rules=rules)
+    months = customer_months(lines, until_month=add_months(target_list[-1], 1), rules=rules)
     h = history_as_of(months, target_list, "purchase")
     return h.select(
         F.date_format("target", "yyyy-MM").alias("target_month"),
@@ -229,12 +229,6 @@ def snapshots(lines: DataFrame, targets: Iterable[str], rules: LineRules = DEFAU
     )
 
 
-def _after(month: str) -> str:
-    from tillcast.functions.months import add_months
-
-    return add_months(month, 1)
-
-
 def month_snapshot(lines: DataFrame, month: str, rules: LineRules = DEFAULT_RULES) -> DataFrame:
     return snapshots(lines, [month], rules)
 
@@ -312,24 +306,3 @@ def approx_purchase_profile(
         approx(F.year(day) * 100 + F.month(day)).alias("total_distinct_month"),
         approx(F.unix_date(day)).alias("total_buying_days"),
     )
-
-
-def with_label(features: DataFrame, label: int) -> DataFrame:
-    return features.select("*", F.lit(label).cast("int").alias("label"))
-
-
-__all__ = [
-    "SNAPSHOT_COLUMNS",
-    "approx_purchase_profile",
-    "cancellation_profile",
-    "customer_months",
-    "customer_profile",
-    "history_as_of",
-    "labelled_features",
-    "line_facts",
-    "month_snapshot",
-    "next_month_start",
-    "purchase_cadence",
-    "purchase_profile",
-    "snapshots",
-]
