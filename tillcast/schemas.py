@@ -70,3 +70,24 @@ EXPORT_CSV_HEADER = (
     "Customer ID",
     "Country",
 )
+
+# Labelled point-in-time snapshot rows.
+SNAPSHOTS = T.StructType(
+    [
+        T.StructField("target_month", T.StringType()),
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("total_spend", T.DoubleType()),
+        T.StructField("total_quantity", T.LongType()),
+        T.StructField("total_distinct_items", T.LongType()),
+        T.StructField("total_distinct_month", T.LongType()),
+        T.StructField("total_buying_days", T.LongType()),
+        T.StructField("delay_between_2_buying_act", T.DoubleType()),
+        T.StructField("delay_in_month_between_2_buying_act", T.DoubleType()),
+        T.StructField("total_spend_c", T.DoubleType()),
+        T.StructField("total_quantity_c", T.LongType()),
+        T.StructField("total_distinct_items_c", T.LongType()),
+        T.StructField("total_distinct_month_c", T.LongType()),
+        T.StructField("total_invoice_c", T.LongType()),
+        T.StructField("label", T.IntegerType()),
+    ]
+)
