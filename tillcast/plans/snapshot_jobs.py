@@ -74,10 +74,10 @@ def customers_by_spend(spark: SparkSession, data_dir: str, month: str = HOLDOUT)
 # Reference SQL, written the long way: per target month, the history join,
 # one aggregate per cohort side and a left join, sharing no shortcut with the
 # one-pass engine.
-def _snapshot_sql(targets: str) -> str:
+def _snapshot_sql(targets: str, source: str = "invoice_lines") -> str:
     return f"""
 WITH t AS ({targets}),
-il AS (SELECT *, starts_with(invoice, 'C') AS is_c FROM invoice_lines
+il AS (SELECT *, starts_with(invoice, 'C') AS is_c FROM {source}
        WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
 h AS (SELECT t.target_month, il.* FROM t JOIN il
       ON il.invoice_date < CAST(t.target_month || '-01' AS TIMESTAMP)),
@@ -163,3 +163,27 @@ SELECT customer_id, total_spend,
   CAST(row_number() OVER (ORDER BY total_spend DESC, customer_id ASC) AS BIGINT) AS spend_rank
 FROM ({PURCHASE_PROFILE_SQL})
 """
+
+PROPENSITY_SNAPSHOTS_SQL = f"""
+SELECT *, CASE WHEN target_month = '{HOLDOUT}' THEN 'holdout' ELSE 'train' END AS role
+FROM ({_snapshot_sql(_months_sql([*TRAINING, HOLDOUT]))})
+"""
+
+_LATE_MONTHS = _months_sql(month_range("2011-05", "2011-11"))
+_DIFFERS = " OR ".join(
+    f"a.{c} IS DISTINCT FROM b.{c}"
+    for c in ("total_spend", "total_quantity", "total_distinct_items", "total_distinct_month", "total_buying_days",
+              "delay_between_2_buying_act", "delay_in_month_between_2_buying_act", "total_spend_c",
+              "total_quantity_c", "total_distinct_items_c", "total_distinct_month_c", "total_invoice_c", "label")
+)
+SNAPSHOT_LATE_DELTA_SQL = f"""
+WITH b AS ({_snapshot_sql(_LATE_MONTHS,
+                          "(SELECT * FROM invoice_lines WHERE loaded_at <= TIMESTAMP '2011-12-01 00:00:00')")}),
+a AS ({_snapshot_sql(_LATE_MONTHS)})
+SELECT coalesce(a.target_month, b.target_month) AS target_month,
+       coalesce(a.customer_id, b.customer_id) AS customer_id,
+       CASE WHEN b.customer_id IS NULL THEN 'added' WHEN a.customer_id IS NULL THEN 'removed' ELSE 'changed' END
+         AS change
+FROM a FULL OUTER JOIN b ON a.target_month = b.target_month AND a.customer_id = b.customer_id
+WHERE a.customer_id IS NULL OR b.customer_id IS NULL OR {_DIFFERS}
+"""
