@@ -126,7 +126,21 @@ def customer_months(lines: DataFrame, until_month: str | None = None, rules: Lin
     p_days, p_first_day, p_last_day, c_spend, c_qty, c_items, c_invoices, c_days.
     Item and invoice counts are of those first seen in the month.
     """
-    facts = line_facts(lines, until_month, rules)
+    return facts_to_months(line_facts(lines, until_month, rules))
+
+
+FACT_KEYS = ("customer_id", "is_c", "kind", "value", "day")
+
+
+def merge_facts(facts: DataFrame) -> DataFrame:
+    """Combine fact tables built from separate parts of the lines (e.g. stream batches)."""
+    return facts.groupBy(*FACT_KEYS).agg(
+        F.min("first_month").alias("first_month"), F.sum("spend").alias("spend"), F.sum("qty").alias("qty")
+    )
+
+
+def facts_to_months(facts: DataFrame) -> DataFrame:
+    """Roll distinct facts up to (customer, month) rows; see :func:`customer_months`."""
     kind, is_c = F.col("kind"), F.col("is_c")
     p_day = (kind == _DAY) & ~is_c
     c_day = (kind == _DAY) & is_c
@@ -220,7 +234,12 @@ def snapshots(lines: DataFrame, targets: Iterable[str], rules: LineRules = DEFAU
     """Labelled snapshots of every target month, stacked, with ``target_month``."""
     target_list = normalise_months(targets)
     months = customer_months(lines, until_month=add_months(target_list[-1], 1), rules=rules)
-    h = history_as_of(months, target_list, "purchase")
+    return snapshots_from_months(months, target_list)
+
+
+def snapshots_from_months(months: DataFrame, targets: Iterable[str]) -> DataFrame:
+    """Labelled snapshots from :func:`customer_months` rows."""
+    h = history_as_of(months, targets, "purchase")
     return h.select(
         F.date_format("target", "yyyy-MM").alias("target_month"),
         "customer_id",

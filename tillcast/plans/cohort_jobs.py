@@ -29,6 +29,14 @@ GROUP BY 1, 2
 """
 
 
+MONTH_BUYERS_SQL = """
+SELECT strftime(invoice_date, '%Y-%m') AS month, CAST(count(DISTINCT customer_id) AS BIGINT) AS buyers
+FROM invoice_lines
+WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+GROUP BY 1
+"""
+
+
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct identified customers."""
     return ops.customers(read_invoice_lines(spark, data_dir))
