@@ -8,7 +8,7 @@ from tillcast.functions.months import month_range
 from tillcast.operators import features as ops
 from tillcast.operators.ranking import global_position
 from tillcast.settings import DEFAULT_PLAN
-from tillcast.sources.tables import read_invoice_lines
+from tillcast.sources.tables import checkpointed, read_invoice_lines
 
 HOLDOUT = DEFAULT_PLAN.holdout_month
 TRAINING = DEFAULT_PLAN.training_months
@@ -67,6 +67,7 @@ def approx_purchase_profile(spark: SparkSession, data_dir: str, month: str = HOL
 def customers_by_spend(spark: SparkSession, data_dir: str, month: str = HOLDOUT) -> DataFrame:
     """Customers ranked by purchase spend before the month, ties by customer id."""
     profile = ops.purchase_profile(read_invoice_lines(spark, data_dir), month).select("customer_id", "total_spend")
+    profile = checkpointed(profile)
     ranked = global_position(profile, "total_spend", "spend_rank", descending=True, tiebreak=("customer_id",))
     return ranked.select("customer_id", "total_spend", "spend_rank")
 

@@ -50,6 +50,19 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared folder and cut its lineage.
+
+    Used where a result feeds several passes (a quantile pass, then the pass
+    that uses the quantiles), so the input is computed once and survives
+    executor loss.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_folder(df.sparkSession), "rdd"))
+    return df.checkpoint(eager=True)
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return os.path.join(shared_folder(spark), "tillcast", job, uuid.uuid4().hex)
