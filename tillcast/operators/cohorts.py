@@ -225,3 +225,75 @@ def approx_cohort_counts(lines: DataFrame, lg_config_k: int = 20, rules: LineRul
         h_p.alias("snapshot_rows"),
         F.least(pos, buyers_n, h_p).alias("positives"),
     )
+
+
+def _active_months(lines: DataFrame, rules: LineRules) -> DataFrame:
+    """(customer, month) rows of active months with the customer's first active month,
+    first purchase month, and previous and next active months."""
+    cm = _customer_month_counts(lines, rules)
+    order = Window.partitionBy("customer_id").orderBy("month")
+    return cm.select(
+        "customer_id",
+        "month",
+        "has_p",
+        "first_month",
+        "first_p_month",
+        F.lag("month").over(order).alias("prev_month"),
+        F.lead("month").over(order).alias("next_month"),
+    )
+
+
+def monthly_retention(lines: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFrame:
+    """Retention matrix by first-purchase cohort.
+
+    A customer's cohort is the month of their first purchase line. One row per
+    (cohort_month, months_since) with at least one active customer:
+    cohort_customers, active_customers (any line in that month) and their ratio.
+    Customers with only cancellations belong to no cohort.
+    """
+    am = _active_months(lines, rules).where(
+        F.col("first_p_month").isNotNull() & (F.col("month") >= F.col("first_p_month"))
+    )
+    since = F.months_between("month", "first_p_month").cast("int")
+    cells = am.groupBy(F.col("first_p_month").alias("cohort"), since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    # Everyone is active in their cohort month, so its count is the cohort size;
+    # the cell table has at most one row per pair of calendar months.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(Window.partitionBy("cohort"))
+    return cells.withColumn("cohort_customers", size).select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        F.col("months_since"),
+        F.col("cohort_customers").cast("bigint"),
+        F.col("active_customers").cast("bigint"),
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention_rate"),
+    )
+
+
+def buyer_transitions(lines: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFrame:
+    """Month-over-month movement of buyers, for every month with an identified dated line.
+
+    buyers: active customers; new_buyers: first active month; retained: also
+    active the month before; returning: inactive the month before but active
+    earlier; lapsed: active the month before but not this month.
+    """
+    am = _active_months(lines, rules)
+    month, prev, nxt = F.col("month"), F.col("prev_month"), F.col("next_month")
+    gap_before = F.add_months(month, -1)
+    here = am.select(
+        month.alias("m"),
+        F.lit(1).alias("buyers"),
+        F.when(month == F.col("first_month"), 1).otherwise(0).alias("new_buyers"),
+        F.when(prev == gap_before, 1).otherwise(0).alias("retained"),
+        F.when(prev < gap_before, 1).otherwise(0).alias("returning"),
+        F.lit(0).alias("lapsed"),
+    )
+    following = F.add_months(month, 1)
+    lapses = am.where(nxt.isNull() | (nxt > following)).select(
+        following.alias("m"),
+        *[F.lit(0).alias(c) for c in ("buyers", "new_buyers", "retained", "returning")],
+        F.lit(1).alias("lapsed"),
+    )
+    cols = ("buyers", "new_buyers", "retained", "returning", "lapsed")
+    totals = here.unionByName(lapses).groupBy("m").agg(*[F.sum(c).cast("bigint").alias(c) for c in cols])
+    return totals.where(F.col("buyers") > 0).select(F.date_format("m", "yyyy-MM").alias("month"), *cols)

@@ -130,9 +130,12 @@ def duplicate_lines(df: DataFrame) -> DataFrame:
 
     ``copies`` counts the rows, ``loads`` the distinct ``loaded_at`` values, so
     exact repeats (one load) and reloads (several loads) can be told apart.
+    Both steps aggregate partially before their shuffle, so many copies of one
+    line collapse before they move.
     """
+    per_load = df.groupBy(*LINE_VALUE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("n"))
     return (
-        df.groupBy(*LINE_VALUE_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("loaded_at").alias("loads"))
+        per_load.groupBy(*LINE_VALUE_COLUMNS)
+        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("loads"))
         .where(F.col("copies") > 1)
     )

@@ -141,3 +141,54 @@ COHORT_COUNTS_ALL_MONTHS_SQL = _cohort_counts_sql(
 def approx_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate cohort sizes for every month, from mergeable customer sketches."""
     return ops.approx_cohort_counts(read_invoice_lines(spark, data_dir))
+
+
+def monthly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention matrix by first-purchase month cohort."""
+    return ops.monthly_retention(read_invoice_lines(spark, data_dir))
+
+
+_ACTIVE_SQL = """
+SELECT DISTINCT customer_id, date_trunc('month', invoice_date)::DATE AS m,
+  NOT starts_with(invoice, 'C') AS is_p
+FROM invoice_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL
+"""
+
+MONTHLY_RETENTION_SQL = f"""
+WITH a AS ({_ACTIVE_SQL}),
+c AS (SELECT customer_id, min(m) AS cohort FROM a WHERE is_p GROUP BY customer_id),
+act AS (SELECT DISTINCT customer_id, m FROM a),
+cells AS (SELECT c.cohort, CAST(date_diff('month', c.cohort, act.m) AS INTEGER) AS months_since,
+                 count(*) AS active_customers
+          FROM act JOIN c USING (customer_id) WHERE act.m >= c.cohort GROUP BY ALL),
+sizes AS (SELECT cohort, count(*) AS cohort_customers FROM c GROUP BY cohort)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, months_since,
+  CAST(cohort_customers AS BIGINT) AS cohort_customers, CAST(active_customers AS BIGINT) AS active_customers,
+  active_customers / cohort_customers AS retention_rate
+FROM cells JOIN sizes USING (cohort)
+"""
+
+
+def buyer_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month movement between buyers and non-buyers."""
+    return ops.buyer_transitions(read_invoice_lines(spark, data_dir))
+
+
+BUYER_TRANSITIONS_SQL = f"""
+WITH act AS (SELECT DISTINCT customer_id, m FROM ({_ACTIVE_SQL})),
+firsts AS (SELECT customer_id, min(m) AS f FROM act GROUP BY customer_id),
+months AS (SELECT DISTINCT m FROM act)
+SELECT strftime(months.m, '%Y-%m') AS month,
+  CAST((SELECT count(*) FROM act WHERE act.m = months.m) AS BIGINT) AS buyers,
+  CAST((SELECT count(*) FROM firsts WHERE firsts.f = months.m) AS BIGINT) AS new_buyers,
+  CAST((SELECT count(*) FROM act x JOIN act y ON x.customer_id = y.customer_id
+        WHERE x.m = months.m AND y.m = months.m - INTERVAL 1 MONTH) AS BIGINT) AS retained,
+  CAST((SELECT count(*) FROM act x JOIN firsts USING (customer_id)
+        WHERE x.m = months.m AND firsts.f < months.m
+          AND NOT EXISTS (SELECT 1 FROM act y WHERE y.customer_id = x.customer_id
+                          AND y.m = months.m - INTERVAL 1 MONTH)) AS BIGINT) AS returning,
+  CAST((SELECT count(*) FROM act y WHERE y.m = months.m - INTERVAL 1 MONTH
+          AND NOT EXISTS (SELECT 1 FROM act x WHERE x.customer_id = y.customer_id AND x.m = months.m))
+       AS BIGINT) AS lapsed
+FROM months
+"""
