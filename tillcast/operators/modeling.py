@@ -20,6 +20,7 @@ trees on every run with the same settings.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, MinMaxScaler, StringIndexer, VectorAssembler, VectorIndexer
@@ -115,13 +116,22 @@ def boosted_pipeline(plan: PropensityPlan = DEFAULT_PLAN) -> Pipeline:
     )
 
 
+def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit on a fixed layout of ``train``, kept in memory (spilling to disk) while
+    the scaler, indexers and trees make their passes."""
+    laid_out = stable_layout(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(laid_out)
+    finally:
+        laid_out.unpersist()
+
+
 def fit_boosted(train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN) -> PipelineModel:
-    return boosted_pipeline(plan).fit(stable_layout(train))
+    return _fit(boosted_pipeline(plan), train)
 
 
 def fit_forest(train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN) -> PipelineModel:
     """Label index, 10-tree gini forest on raw features, and a decoder built from the fitted labels."""
-    train = stable_layout(train)
     indexer = label_indexer().fit(train)
     forest = RandomForestClassifier(
         labelCol="indexedLabel",
@@ -133,7 +143,7 @@ def fit_forest(train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN) -> Pipelin
         bootstrap=True,
         seed=plan.seed,
     )
-    fitted = Pipeline(stages=[indexer, assembler(), forest]).fit(train)
+    fitted = _fit(Pipeline(stages=[indexer, assembler(), forest]), train)
     decoder = IndexToString(inputCol="prediction", outputCol="predictedLabel", labels=indexer.labels)
     return PipelineModel(stages=[*fitted.stages, decoder])
 
@@ -149,8 +159,8 @@ def fit_boosted_regression(train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN
         lossType="squared",
         seed=plan.seed,
     )
-    prepared = stable_layout(train).withColumn("label_value", F.col("label").cast("double"))
-    return Pipeline(stages=[assembler(), regressor]).fit(prepared)
+    prepared = train.withColumn("label_value", F.col("label").cast("double"))
+    return _fit(Pipeline(stages=[assembler(), regressor]), prepared)
 
 
 def probability_of_one(col: str = "probability") -> Column:

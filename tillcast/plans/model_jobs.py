@@ -28,7 +28,9 @@ def written_snapshots(spark: SparkSession, data_dir: str, months, folder: str) -
     """Build the snapshots of ``months`` in one pass, write them partitioned by month, read them back."""
     path = os.path.join(folder, "snapshots")
     snaps = features.snapshots(read_invoice_lines(spark, data_dir), normalise_months(months))
-    snaps.write.mode("overwrite").partitionBy("target_month").parquet(path)
+    # Rebalance by month so each month is written as a few evenly sized files
+    # instead of one small file per task and month.
+    snaps.hint("rebalance", "target_month").write.mode("overwrite").partitionBy("target_month").parquet(path)
     return spark.read.schema(schemas.SNAPSHOTS).parquet(path).select(*features.SNAPSHOT_COLUMNS)
 
 

@@ -47,6 +47,7 @@ def written_months(spark: SparkSession, table: str) -> set[str]:
 def _write_months(df: DataFrame, table: str) -> None:
     (
         df.select(*TABLE_COLUMNS)
+        .hint("rebalance", "target_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("target_month")
