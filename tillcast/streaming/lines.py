@@ -8,17 +8,17 @@
 * ``start_month_buyers``: distinct buyers per month, by de-duplicating
   (month, customer) pairs in state and counting them; late and reloaded lines
   update only their month.
-* ``start_month_snapshot``: keep one month's labelled snapshot current. Each
-  micro-batch turns its lines into distinct facts (one aggregation), adds them
-  to a fact log, and rebuilds the snapshot rows of only the customers it
-  touched from their facts.
+* ``start_month_snapshot``: keep one month's labelled snapshot current with
+  two incremental stateful queries (totals per customer; de-duplicated facts
+  counted per customer), so each micro-batch costs work in proportion to the
+  batch, not to the history.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -26,9 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillcast import schemas
 from tillcast.functions import lines as L
 from tillcast.functions.months import add_months, check_month
-from tillcast.operators import features
 from tillcast.operators.lines import prepare_lines
-from tillcast.streaming.common import BATCH, latest_per_key, read_log, run_until_caught_up, write_batch
+from tillcast.streaming.common import latest_per_key, read_log, run_until_caught_up, write_batch
 
 PREPARED = T.StructType(
     [
@@ -101,45 +100,143 @@ def read_month_buyers(spark: SparkSession, log: str) -> DataFrame:
     return rows.select(F.date_format("m", "yyyy-MM").alias("month"), F.col("buyers").cast("bigint"))
 
 
-FACTS = T.StructType(
+TOTALS = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
-        T.StructField("is_c", T.BooleanType()),
-        T.StructField("kind", T.IntegerType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("first_month", T.DateType()),
-        T.StructField("spend", T.DecimalType(38, 3)),
-        T.StructField("qty", T.LongType()),
+        T.StructField("p_lines", T.LongType()),
+        T.StructField("p_spend", T.DecimalType(38, 3)),
+        T.StructField("p_qty", T.LongType()),
+        T.StructField("p_first_day", T.DateType()),
+        T.StructField("p_last_day", T.DateType()),
+        T.StructField("c_spend", T.DecimalType(38, 3)),
+        T.StructField("c_qty", T.LongType()),
+        T.StructField("bought", T.IntegerType()),
     ]
 )
 
+DISTINCTS = T.StructType(
+    [
+        T.StructField("customer_id", T.StringType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+# Distinct-count kinds of the snapshot: purchase items, months and days;
+# cancellation items, months and invoices.
+DISTINCT_KINDS = ("p_item", "p_month", "p_day", "c_item", "c_month", "c_invoice")
+
+
+def _month_lines(lines: DataFrame, month: str) -> DataFrame:
+    """Identified dated lines up to the end of ``month`` with history and month flags."""
+    check_month(month)
+    ts = F.col("invoice_date")
+    kept = lines.where(
+        F.col("customer_id").isNotNull() & ts.isNotNull() & (ts < F.lit(f"{add_months(month, 1)}-01").cast("timestamp_ntz"))
+    )
+    start = F.lit(f"{month}-01").cast("timestamp_ntz")
+    return kept.select(
+        "*",
+        L.is_cancellation("invoice").alias("is_c"),
+        (ts < start).alias("hist"),
+        L.day_of("invoice_date").alias("d"),
+    )
 
-def start_month_snapshot(lines: DataFrame, month: str, folder: str, checkpoint: str) -> StreamingQuery:
+
+def start_month_snapshot(lines: DataFrame, month: str, folder: str, checkpoint: str) -> list[StreamingQuery]:
     """Keep the labelled snapshot of ``month`` current as lines arrive.
 
-    ``folder`` holds two batch logs: ``facts`` (distinct facts of each batch)
-    and ``snapshot`` (rebuilt rows of the customers each batch touched).
+    Every feature of a single month's snapshot is a sum, a minimum or maximum,
+    or a distinct count over the history before the month, and the label is
+    "any line in the month", so the snapshot is kept by two incremental
+    queries on Spark's state store:
+
+    * ``totals``: one stateful aggregation per customer (sums, first and last
+      buying day, purchase line count, label);
+    * ``distincts``: de-duplication of (customer, kind, value) facts, then a
+      count per (customer, kind).
+
+    Each micro-batch costs work in proportion to the batch, not the history.
+    Updated rows go to two batch logs below ``folder``; checkpoints live below
+    ``checkpoint``.
     """
-    check_month(month)
-    until = add_months(month, 1)
-    facts_log, snapshot_log = os.path.join(folder, "facts"), os.path.join(folder, "snapshot")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        write_batch(features.line_facts(batch, until_month=until), batch_id, facts_log)
-        logged = read_log(spark, facts_log, FACTS).where(F.col(BATCH) <= batch_id)
-        touched = logged.where(F.col(BATCH) == batch_id).select("customer_id").distinct()
-        facts = features.merge_facts(logged.join(touched, "customer_id", "left_semi").drop(BATCH))
-        rows = features.snapshots_from_months(features.facts_to_months(facts), [month])
-        write_batch(rows, batch_id, snapshot_log)
-
-    writer = lines.writeStream.foreachBatch(apply)
-    return run_until_caught_up(writer, checkpoint)
+    m = _month_lines(lines, month)
+    hist, is_c = F.col("hist"), F.col("is_c")
+    p_hist, c_hist = hist & ~is_c, hist & is_c
+    spend = L.line_spend()
+    totals = m.groupBy("customer_id").agg(
+        F.count_if(p_hist).alias("p_lines"),
+        F.sum(F.when(p_hist, spend)).alias("p_spend"),
+        F.sum(F.when(p_hist, F.col("quantity"))).alias("p_qty"),
+        F.min(F.when(p_hist, F.col("d"))).alias("p_first_day"),
+        F.max(F.when(p_hist, F.col("d"))).alias("p_last_day"),
+        F.sum(F.when(c_hist, spend)).alias("c_spend"),
+        F.sum(F.when(c_hist, F.col("quantity"))).alias("c_qty"),
+        F.max(F.when(~hist, 1).otherwise(0)).alias("bought"),
+    )
+    month_text = F.date_format("d", "yyyy-MM")
+    day_text = F.date_format("d", "yyyy-MM-dd")
 
+    def fact(kind: str, value) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
-def read_month_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    values = [c for c in features.SNAPSHOT_COLUMNS if c not in ("target_month", "customer_id")]
-    log = read_log(spark, os.path.join(folder, "snapshot"), schemas.SNAPSHOTS)
-    latest = latest_per_key(log, ["target_month", "customer_id"], values)
-    return latest.select(*features.SNAPSHOT_COLUMNS)
+    facts = m.where(hist).select(
+        "customer_id",
+        F.explode(
+            F.when(
+                ~is_c,
+                F.array(fact("p_item", F.col("stock_code")), fact("p_month", month_text), fact("p_day", day_text)),
+            ).otherwise(
+                F.array(fact("c_item", F.col("stock_code")), fact("c_month", month_text), fact("c_invoice", F.col("invoice")))
+            )
+        ).alias("f"),
+    ).select("customer_id", "f.kind", "f.value")
+    distincts = (
+        facts.where(F.col("value").isNotNull())
+        .dropDuplicates(["customer_id", "kind", "value"])
+        .groupBy("customer_id", "kind")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    started = []
+    for name, agg in (("totals", totals), ("distincts", distincts)):
+        log = os.path.join(folder, name)
+        writer = agg.writeStream.outputMode("update").foreachBatch(
+            lambda df, bid, log=log: write_batch(df, bid, log)
+        )
+        started.append(run_until_caught_up(writer, os.path.join(checkpoint, name)))
+    return started
+
+
+def read_month_snapshot(spark: SparkSession, folder: str, month: str) -> DataFrame:
+    """The maintained snapshot: latest totals and distinct counts per customer."""
+    totals = latest_per_key(
+        read_log(spark, os.path.join(folder, "totals"), TOTALS),
+        ["customer_id"],
+        [f.name for f in TOTALS.fields if f.name != "customer_id"],
+    ).where(F.col("p_lines") > 0)
+    counts = latest_per_key(read_log(spark, os.path.join(folder, "distincts"), DISTINCTS), ["customer_id", "kind"], ["n"])
+    wide = counts.groupBy("customer_id").pivot("kind", list(DISTINCT_KINDS)).agg(F.first("n"))
+    j = totals.join(wide, "customer_id", "left")
+
+    def n(kind: str) -> Column:
+        return F.coalesce(F.col(kind), F.lit(0)).cast("bigint")
+
+    days = n("p_day")
+    delay = F.when(days > 0, F.datediff("p_last_day", "p_first_day") / days)
+    return j.select(
+        F.lit(month).alias("target_month"),
+        "customer_id",
+        F.coalesce(F.col("p_spend"), F.lit(0)).cast("double").alias("total_spend"),
+        F.coalesce(F.col("p_qty"), F.lit(0)).cast("bigint").alias("total_quantity"),
+        n("p_item").alias("total_distinct_items"),
+        n("p_month").alias("total_distinct_month"),
+        days.alias("total_buying_days"),
+        F.coalesce(delay, F.lit(0.0)).alias("delay_between_2_buying_act"),
+        (F.coalesce(delay, F.lit(0.0)) / F.lit(30.0)).alias("delay_in_month_between_2_buying_act"),
+        F.coalesce(F.col("c_spend"), F.lit(0)).cast("double").alias("total_spend_c"),
+        F.coalesce(F.col("c_qty"), F.lit(0)).cast("bigint").alias("total_quantity_c"),
+        n("c_item").alias("total_distinct_items_c"),
+        n("c_month").alias("total_distinct_month_c"),
+        n("c_invoice").alias("total_invoice_c"),
+        F.col("bought").cast("int").alias("label"),
+    )
