@@ -58,6 +58,6 @@ def test_global_position_matches_sort(spark):
     rows = [(f"c{i:04d}", float(rnd.randrange(30))) for i in range(500)]
     df = spark.createDataFrame(rows, "customer_id string, total_spend double")
     got = {r["customer_id"]: r["rank"] for r in
-           global_position(df, "total_spend", "rank", descending=True, tiebreak=("customer_id",), buckets=6).collect()}
+           global_position(df.repartition(5), "total_spend", "rank", descending=True, tiebreak=("customer_id",)).collect()}
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert got == {cid: i + 1 for i, (cid, _) in enumerate(expected)}

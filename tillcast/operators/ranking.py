@@ -1,12 +1,10 @@
-"""Exact global positions without sending every row through one task.
-
-A window with no partition key sorts the whole input in a single task. Here
-the sort key is first cut into ranges at approximate quantiles (one pass with
-partial aggregation; only the range bounds, at most ``buckets`` numbers, reach
-the driver). Each range is then ordered by its own window, and the count of
-rows in earlier ranges, a table of at most ``buckets`` rows, is broadcast back
-as an offset. The positions are exact; only the balance of the ranges is
-approximate.
+"""Exact global orderings without sending every row through one task.
+
+A window with no partition key sorts the whole input in a single task.
+``global_position`` uses Spark's range-partitioned sort instead and adds
+per-partition offsets. ``range_buckets`` cuts a numeric column into ranges at
+approximate quantiles (one pass with partial aggregation; only the range
+bounds reach the driver), for callers that aggregate within ranges.
 """
 
 from __future__ import annotations
@@ -15,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.sources.tables import checkpointed
+
 
 def range_buckets(df: DataFrame, value_col: str, buckets: int = 256, out: str = "_bucket") -> DataFrame:
     """Add ``out``: the index of the quantile range holding ``value_col`` (ascending)."""
@@ -27,25 +27,36 @@ def range_buckets(df: DataFrame, value_col: str, buckets: int = 256, out: str =
     return bucketed.drop(tmp).withColumn(out, F.col(out).cast("int"))
 
 
+ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
+
+
 def global_position(
     df: DataFrame,
     value_col: str,
     name: str,
     descending: bool = False,
     tiebreak: tuple[str, ...] = (),
-    buckets: int = 256,
 ) -> DataFrame:
-    """Add ``name``: the 1-based position of each row ordered by the numeric
-    ``value_col`` (descending on request), ties broken by ``tiebreak`` ascending."""
-    bucketed = range_buckets(df, value_col, buckets)
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    direction = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    earlier = Window.orderBy(direction).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    """Add ``name``: the 1-based position of each row ordered by ``value_col``
+    (descending on request), ties broken by ``tiebreak`` ascending.
+
+    The rows are range-partitioned and sorted on the full key, which Spark
+    balances by sampling even when many rows share one value. The sorted,
+    numbered rows are checkpointed so their layout is fixed; positions are the
+    row number inside each partition plus the count of rows in earlier
+    partitions, from a table with one row per partition.
+    """
     value = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_first()
-    within = Window.partitionBy("_bucket").orderBy(value, *[F.col(c).asc() for c in tiebreak])
+    ordered = df.orderBy(value, *[F.col(c).asc() for c in tiebreak])
+    numbered = checkpointed(ordered.withColumn("_row_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_row_id", ROW_BITS)
+    counts = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    row_in_part = F.col("_row_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1))
     return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("bigint"))
-        .drop("_bucket", "_offset")
+        numbered.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + row_in_part + 1).cast("bigint"))
+        .drop("_part", "_offset", "_row_id")
     )
