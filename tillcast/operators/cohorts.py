@@ -2,10 +2,10 @@
 
 A buyer of month M is a customer with any identified line dated in M,
 cancellations included. Histories are the identified lines dated before M.
-Membership joins are plain semi and anti joins on ``customer_id`` with no
-broadcast hint: the buyer set grows with the customer base, so the choice is
-left to adaptive execution, which broadcasts only when the measured size is
-under the threshold and otherwise splits skewed partitions of the line side.
+Membership joins are semi and anti joins on ``customer_id`` against the buyer
+set, which grows with the customer base: it is materialised and counted, then
+broadcast under a row bound (the line side is never shuffled) or joined by a
+shuffle join with adaptive skew splitting above it.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tillcast.functions import lines as L
 from tillcast.functions.months import in_month, month_start_date, normalise_months
 from tillcast.operators.features import dated_identified_lines
+from tillcast.operators.joins import size_checked_join
 from tillcast.operators.lines import history_before, identified_lines
 from tillcast.settings import DEFAULT_RULES, LineRules
 
@@ -64,12 +65,12 @@ def non_buyers(lines: DataFrame, month: str) -> DataFrame:
     Customers first seen after ``month`` and those with only undated lines
     are included.
     """
-    return customers(lines).join(buyers(lines, month), "customer_id", "left_anti")
+    return size_checked_join(customers(lines), buyers(lines, month), "customer_id", "left_anti")
 
 
 def buyer_history(lines: DataFrame, month: str) -> DataFrame:
     """Identified lines dated before ``month`` of the buyers of ``month``; repeats kept."""
-    kept = history_before(lines, month).join(buyers(lines, month), "customer_id", "left_semi")
+    kept = size_checked_join(history_before(lines, month), buyers(lines, month), "customer_id", "left_semi")
     return kept.select(*lines.columns)
 
 
@@ -78,7 +79,7 @@ def non_buyer_history(lines: DataFrame, month: str) -> DataFrame:
 
     Together with :func:`buyer_history` this is exactly the history before ``month``.
     """
-    kept = history_before(lines, month).join(buyers(lines, month), "customer_id", "left_anti")
+    kept = size_checked_join(history_before(lines, month), buyers(lines, month), "customer_id", "left_anti")
     return kept.select(*lines.columns)
 
 

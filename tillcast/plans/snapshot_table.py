@@ -24,7 +24,8 @@ from tillcast import schemas
 from tillcast.functions.months import month_range, normalise_months
 from tillcast.operators import features
 from tillcast.settings import DEFAULT_PLAN
-from tillcast.sources.tables import read_invoice_lines, run_folder
+from tillcast.operators.joins import size_checked_join
+from tillcast.sources.tables import checkpointed, read_invoice_lines, run_folder
 
 TABLE_SCHEMA = T.StructType([*schemas.SNAPSHOTS.fields, T.StructField("role", T.StringType())])
 TABLE_COLUMNS = tuple(f.name for f in TABLE_SCHEMA.fields)
@@ -105,17 +106,21 @@ def refresh_after_late_lines(
     """
     month_list = normalise_months(months)
     late = F.col("loaded_at") > F.lit(cutoff).cast("timestamp_ntz")
-    late_customers = lines.where(late & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    late_customers = checkpointed(
+        lines.where(late & F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    )
     current = read_table(spark, table).where(F.col("target_month").isin(month_list))
-    before = current.join(late_customers, "customer_id", "left_semi")
-    after = features.snapshots(lines.join(late_customers, "customer_id", "left_semi"), month_list)
+    before = size_checked_join(current, late_customers, "customer_id", "left_semi")
+    after = features.snapshots(size_checked_join(lines, late_customers, "customer_id", "left_semi"), month_list)
     delta_path = os.path.join(work, "delta")
     snapshot_changes(before, after).write.mode("overwrite").parquet(delta_path)
     delta = spark.read.parquet(delta_path)
     changed_months = sorted(r[0] for r in delta.select("target_month").distinct().collect())
     if changed_months:
         roles = current.select("target_month", "role").distinct()
-        keep = current.where(F.col("target_month").isin(changed_months)).join(late_customers, "customer_id", "left_anti")
+        keep = size_checked_join(
+            current.where(F.col("target_month").isin(changed_months)), late_customers, "customer_id", "left_anti"
+        )
         fresh = after.where(F.col("target_month").isin(changed_months)).join(roles, "target_month", "left")
         staged = os.path.join(work, "staged")
         keep.select(*TABLE_COLUMNS).unionByName(fresh.select(*TABLE_COLUMNS)).write.mode("overwrite").parquet(staged)
