@@ -67,19 +67,50 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module")
-def duck(small_dir):
+def _duck(folder):
     con = duckdb.connect()
     for t in ("invoice_lines", "invoice_exports", "export_files"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{small_dir}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, small_dir, duck, job, sql):
-    df = job(spark, small_dir)
-    rel = duck.execute(sql)
+@pytest.fixture(scope="module")
+def duck(small_dir):
+    return _duck(small_dir)
+
+
+def _check(spark, folder, con, job, sql):
+    df = job(spark, folder)
+    rel = con.execute(sql)
     assert df.columns == [d[0] for d in rel.description]
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
     want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=repr)
     assert got == want
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, small_dir, duck, job, sql):
+    _check(spark, small_dir, duck, job, sql)
+
+
+# Jobs most exposed to null, repeated and odd rows, on a copy of the tables
+# with such rows, when the table folder has one.
+ODD_CASES = [
+    (snapshot_jobs.training_set, snapshot_jobs.TRAINING_SET_SQL),
+    (cohort_jobs.cohort_counts_all_months, cohort_jobs.COHORT_COUNTS_ALL_MONTHS_SQL),
+    (cohort_jobs.monthly_retention, cohort_jobs.MONTHLY_RETENTION_SQL),
+    (line_jobs.duplicate_lines, line_jobs.DUPLICATE_LINES_SQL),
+    (export_jobs.export_quarantine, export_jobs.EXPORT_QUARANTINE_SQL),
+    (export_jobs.invoice_upsert, export_jobs.INVOICE_UPSERT_SQL),
+    (export_jobs.manifest_reconciliation, export_jobs.MANIFEST_RECONCILIATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+    import os
+
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no table copy with odd rows")
+    _check(spark, folder, _duck(folder), job, sql)
