@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.functions import lines as L
 from tillcast.functions.months import before_month, check_month, month_start, next_month_start
 from tillcast.settings import DEFAULT_RULES, LineRules
+from tillcast.sources.tables import checkpointed
 
 PREPARED_EXTRA = ("cancel_flag", "month", "day", "postage", "spend", "uk")
 
@@ -125,15 +126,27 @@ LINE_VALUE_COLUMNS = (
 )
 
 
-def duplicate_lines(df: DataFrame) -> DataFrame:
+def duplicate_lines(df: DataFrame, max_candidates: int = 2_000_000) -> DataFrame:
     """Groups of lines equal in every value column (nulls equal), seen more than once.
 
     ``copies`` counts the rows, ``loads`` the distinct ``loaded_at`` values, so
     exact repeats (one load) and reloads (several loads) can be told apart.
-    Both steps aggregate partially before their shuffle, so many copies of one
-    line collapse before they move.
+
+    Most lines are unique, so the wide rows are not shuffled whole: a first
+    pass counts a 64-bit hash of the value columns (a narrow, partially
+    aggregated shuffle). Only lines whose hash occurs more than once go on to
+    the exact grouping, by a broadcast semi join when the candidate hashes
+    number at most ``max_candidates``; otherwise every line is grouped. Hash
+    collisions only add candidates, so the result is exact either way.
     """
-    per_load = df.groupBy(*LINE_VALUE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("n"))
+    digest = F.xxhash64(*LINE_VALUE_COLUMNS)
+    candidates = checkpointed(
+        df.groupBy(digest.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h")
+    )
+    rows = df
+    if candidates.count() <= max_candidates:
+        rows = df.withColumn("_h", digest).join(F.broadcast(candidates), "_h", "left_semi").drop("_h")
+    per_load = rows.groupBy(*LINE_VALUE_COLUMNS, "loaded_at").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_load.groupBy(*LINE_VALUE_COLUMNS)
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("loads"))

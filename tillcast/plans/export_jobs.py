@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast import schemas
@@ -21,10 +22,14 @@ def export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ingest(spark: SparkSession, data_dir: str, out: str) -> None:
+    """Write ``accepted``, ``quarantine`` and ``reconciliation`` below ``out``.
+
+    Validation runs once and is kept (memory, spilling to disk) while both
+    outputs are written; filtering the unmaterialised rows would make the
+    optimizer inline the whole validation into the filter.
+    """
     rows = read_invoice_exports(spark, data_dir)
-    checked = exports.validated(rows)
-    # One validation pass feeds both outputs: persist it while the two writes run.
-    checked = checked.persist()
+    checked = exports.validated(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         checked.where("reason IS NULL").select(*exports.ACCEPTED_COLUMNS).write.mode("overwrite").parquet(
             os.path.join(out, "accepted")
@@ -51,14 +56,19 @@ def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the export files, replace every exported invoice by its latest delivery,
-    write the merged line table and the list of applied files, return the merged table."""
+    write the merged line table and the list of applied files, return the merged table.
+
+    The export files are ingested first (accepted rows, quarantine and
+    reconciliation, from one validation pass); the merge and the record of
+    applied files are built from the written accepted rows.
+    """
     out = run_folder(spark, "invoice_upsert")
-    lines = read_invoice_lines(spark, data_dir)
-    accepted = exports.accepted_rows(read_invoice_exports(spark, data_dir))
-    manifest = read_export_files(spark, data_dir)
+    write_ingest(spark, data_dir, out)
+    accepted = spark.read.schema(schemas.EXPORT_LINES).parquet(os.path.join(out, "accepted"))
+    delivered = upsert.delivered_rows(accepted, read_export_files(spark, data_dir))
     merged_path = os.path.join(out, "invoice_lines")
-    upsert.upsert_invoices(lines, accepted, manifest).write.mode("overwrite").parquet(merged_path)
-    upsert.applied_files(accepted, manifest).write.mode("overwrite").parquet(os.path.join(out, "applied_files"))
+    upsert.apply_deliveries(read_invoice_lines(spark, data_dir), delivered).write.mode("overwrite").parquet(merged_path)
+    upsert.files_applied(delivered).write.mode("overwrite").parquet(os.path.join(out, "applied_files"))
     return spark.read.schema(schemas.INVOICE_LINES).parquet(merged_path)
 
 
@@ -68,8 +78,8 @@ _CLEAN = {
     for name in exports.TEXT_FIELDS
 }
 
-# Reference SQL. Date validity is checked by formatting the parsed time back
-# and comparing it with the zero-padded text, which rejects impossible dates.
+# Reference SQL. Impossible dates (such as 30 February) fail try_strptime and
+# count as invalid.
 _VALIDATED_SQL = f"""
 WITH c AS (
   SELECT file_name, row_no,
