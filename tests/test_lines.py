@@ -82,3 +82,11 @@ def test_trading_days_are_numbered(hand_lines):
     days = ops.trading_days(hand_lines).orderBy("day_index").collect()
     assert [r["day_index"] for r in days] == list(range(1, len(days) + 1))
     assert [r["day"] for r in days] == sorted(r["day"] for r in days)
+
+
+def test_command_line_lists_every_job():
+    from tillcast import cli
+
+    names = set(cli.jobs())
+    assert {"training_set", "cohort_counts", "invoice_upsert", "propensity_report"} <= names
+    assert "write_ingest" not in names
