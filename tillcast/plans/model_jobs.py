@@ -215,8 +215,12 @@ def _write_one_row(spark: SparkSession, row: dict, schema: T.StructType, path: s
     return spark.read.schema(schema).parquet(path)
 
 
-def _auc_value(scored: DataFrame) -> float | None:
-    return metrics.exact_auc(scored, "p1").first()["auc"]
+def _by_part(metric_rows: DataFrame) -> dict:
+    return {r["part"]: r for r in metric_rows.collect()}
+
+
+def _value(rows: dict, part: str, field: str, default=None):
+    return rows[part][field] if part in rows else default
 
 
 def gbt_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,14 +236,13 @@ def gbt_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     model.transform(test).select(*cols, F.lit("test").alias("part")).unionByName(
         model.transform(holdout).select(*cols, F.lit("holdout").alias("part"))
     ).write.mode("overwrite").partitionBy("part").parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-    test_s, hold_s = scored.where(F.col("part") == "test"), scored.where(F.col("part") == "holdout")
+    auc = _by_part(metrics.exact_auc(spark.read.parquet(scored_path), "p1", by=("part",)))
     row = {
         "train_rows": train.count(),
-        "test_rows": test_s.count(),
-        "holdout_rows": hold_s.count(),
-        "test_auc": _auc_value(test_s),
-        "holdout_auc": _auc_value(hold_s),
+        "test_rows": _value(auc, "test", "rows", 0),
+        "holdout_rows": _value(auc, "holdout", "rows", 0),
+        "test_auc": _value(auc, "test", "auc"),
+        "holdout_auc": _value(auc, "holdout", "auc"),
     }
     schema = T.StructType(
         [T.StructField(n, T.LongType()) for n in ("train_rows", "test_rows", "holdout_rows")]
@@ -248,10 +251,6 @@ def gbt_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_one_row(spark, row, schema, os.path.join(folder, "metrics"))
 
 
-def _accuracy_value(scored: DataFrame) -> float | None:
-    return metrics.accuracy(scored, "predicted_label").first()["accuracy"]
-
-
 def forest_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots, customer split, forest fit, decoded test and holdout predictions, error.
 
@@ -263,13 +262,12 @@ def forest_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     _forest_scored(model, test).withColumn("part", F.lit("test")).unionByName(
         _forest_scored(model, holdout).withColumn("part", F.lit("holdout"))
     ).drop("features").write.mode("overwrite").partitionBy("part").parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-    test_s, hold_s = scored.where(F.col("part") == "test"), scored.where(F.col("part") == "holdout")
-    test_acc, hold_acc = _accuracy_value(test_s), _accuracy_value(hold_s)
+    acc = _by_part(metrics.accuracy(spark.read.parquet(scored_path), "predicted_label", by=("part",)))
+    test_acc, hold_acc = _value(acc, "test", "accuracy"), _value(acc, "holdout", "accuracy")
     row = {
         "train_rows": train.count(),
-        "test_rows": test_s.count(),
-        "holdout_rows": hold_s.count(),
+        "test_rows": _value(acc, "test", "rows", 0),
+        "holdout_rows": _value(acc, "holdout", "rows", 0),
         "test_accuracy": test_acc,
         "holdout_accuracy": hold_acc,
         "test_error": None if test_acc is None else 1.0 - test_acc,
@@ -298,14 +296,14 @@ def propensity_report(spark: SparkSession, data_dir: str) -> DataFrame:
             model.transform(holdout).select(*cols, F.lit("holdout").alias("part"))
         ).write.mode("overwrite").partitionBy("part").parquet(path)
         scored = spark.read.parquet(path)
-        t, h = scored.where(F.col("part") == "test"), scored.where(F.col("part") == "holdout")
-        t_acc = metrics.accuracy(t, "predicted_index").first()["accuracy"]
-        h_acc = metrics.accuracy(h, "predicted_index").first()["accuracy"]
+        auc = _by_part(metrics.exact_auc(scored, "p1", by=("part",)))
+        acc = _by_part(metrics.accuracy(scored, "predicted_index", by=("part",)))
+        t_acc, h_acc = _value(acc, "test", "accuracy"), _value(acc, "holdout", "accuracy")
         rows.append(
             {
                 "model": name,
-                "test_auc": _auc_value(t),
-                "holdout_auc": _auc_value(h),
+                "test_auc": _value(auc, "test", "auc"),
+                "holdout_auc": _value(auc, "holdout", "auc"),
                 "test_error": None if t_acc is None else 1.0 - t_acc,
                 "holdout_error": None if h_acc is None else 1.0 - h_acc,
             }
@@ -333,15 +331,22 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, holdout_months=BAC
     needed = sorted({add_months(h, k) for h in holdouts for k in range(-6, -1)} | set(holdouts))
     folder = run_folder(spark, "walk_forward_backtest")
     snaps = written_snapshots(spark, data_dir, needed, folder)
-    rows = []
+    per_month = {r["target_month"]: r["count"] for r in snaps.groupBy("target_month").count().collect()}
+    scored_parts = []
     for h in holdouts:
         train_months = [add_months(h, k) for k in range(-6, -1)]
-        train = snaps.where(F.col("target_month").isin(train_months))
+        model = ml.fit_boosted(snaps.where(F.col("target_month").isin(train_months)))
         hold = snaps.where(F.col("target_month") == h)
-        model = ml.fit_boosted(train)
-        scored = model.transform(hold).select("label", ml.probability_of_one().alias("p1"))
-        m = metrics.exact_auc(scored, "p1").first()
-        rows.append((h, train.count(), int(m["rows"]), int(m["positives"]), m["auc"]))
+        scored_parts.append(model.transform(hold).select("target_month", "label", ml.probability_of_one().alias("p1")))
+    scored = scored_parts[0]
+    for part in scored_parts[1:]:
+        scored = scored.unionByName(part)
+    auc = {r["target_month"]: r for r in metrics.exact_auc(scored, "p1", by=("target_month",)).collect()}
+    rows = []
+    for h in holdouts:
+        train_rows = sum(per_month.get(add_months(h, k), 0) for k in range(-6, -1))
+        m = auc.get(h)
+        rows.append((h, train_rows, int(m["rows"]) if m else 0, int(m["positives"]) if m else 0, m["auc"] if m else None))
     schema = T.StructType(
         [
             T.StructField("holdout_month", T.StringType()),
