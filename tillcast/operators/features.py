@@ -78,11 +78,19 @@ def dated_identified_lines(lines: DataFrame, until_month: str | None = None) ->
     return lines.where(cond)
 
 
-def line_facts(lines: DataFrame, until_month: str | None = None, rules: LineRules = DEFAULT_RULES) -> DataFrame:
+def line_facts(
+    lines: DataFrame,
+    until_month: str | None = None,
+    rules: LineRules = DEFAULT_RULES,
+    purchase_invoices: bool = False,
+) -> DataFrame:
     """Distinct (customer, flag, kind, value) facts with the month each was first seen.
 
     ``kind`` is 1 for an item (non-null stock code), 2 for an invoice and 3 for
-    a day; day facts also carry that day's summed spend and quantity.
+    a day; day facts also carry that day's summed spend and quantity. Invoice
+    facts of purchase lines are kept only when ``purchase_invoices`` is set:
+    the snapshot features count cancellation invoices only, and purchase
+    invoices are the bulk of all invoice facts.
     """
     base = dated_identified_lines(lines, until_month).select(
         "customer_id",
@@ -94,6 +102,7 @@ def line_facts(lines: DataFrame, until_month: str | None = None, rules: LineRule
         F.col("stock_code"),
         F.col("invoice"),
     )
+    invoice_value = F.col("invoice") if purchase_invoices else F.when(F.col("is_c"), F.col("invoice"))
     no_date = F.lit(None).cast("date")
     no_spend = F.lit(None).cast("decimal(33,3)")
     no_qty = F.lit(None).cast("bigint")
@@ -102,7 +111,7 @@ def line_facts(lines: DataFrame, until_month: str | None = None, rules: LineRule
         F.array(
             F.struct(F.lit(_ITEM).alias("kind"), F.col("stock_code").alias("value"), no_date.alias("day"),
                      no_spend.alias("spend"), no_qty.alias("qty")),
-            F.struct(F.lit(_INVOICE).alias("kind"), F.col("invoice").alias("value"), no_date.alias("day"),
+            F.struct(F.lit(_INVOICE).alias("kind"), invoice_value.alias("value"), no_date.alias("day"),
                      no_spend.alias("spend"), no_qty.alias("qty")),
             F.struct(F.lit(_DAY).alias("kind"), no_text.alias("value"), F.col("day_value").alias("day"),
                      F.col("spend").alias("spend"), F.col("quantity").alias("qty")),
@@ -119,14 +128,20 @@ def line_facts(lines: DataFrame, until_month: str | None = None, rules: LineRule
     )
 
 
-def customer_months(lines: DataFrame, until_month: str | None = None, rules: LineRules = DEFAULT_RULES) -> DataFrame:
+def customer_months(
+    lines: DataFrame,
+    until_month: str | None = None,
+    rules: LineRules = DEFAULT_RULES,
+    purchase_invoices: bool = False,
+) -> DataFrame:
     """One row per (customer, active month) with that month's purchase and cancellation activity.
 
     Columns: customer_id, month (date), p_spend, p_qty, p_items, p_invoices,
     p_days, p_first_day, p_last_day, c_spend, c_qty, c_items, c_invoices, c_days.
-    Item and invoice counts are of those first seen in the month.
+    Item and invoice counts are of those first seen in the month; ``p_invoices``
+    is 0 unless ``purchase_invoices`` is set.
     """
-    return facts_to_months(line_facts(lines, until_month, rules))
+    return facts_to_months(line_facts(lines, until_month, rules, purchase_invoices))
 
 
 FACT_KEYS = ("customer_id", "is_c", "kind", "value", "day")
@@ -267,7 +282,7 @@ def labelled_features(lines: DataFrame, month: str, buyer: bool = True, rules: L
 
 def purchase_profile(lines: DataFrame, month: str, rules: LineRules = DEFAULT_RULES) -> DataFrame:
     """Purchase totals and distinct counts over the history before ``month``."""
-    months = customer_months(lines, until_month=month, rules=rules)
+    months = customer_months(lines, until_month=month, rules=rules, purchase_invoices=True)
     h = history_as_of(months, [month], "purchase")
     return h.select(
         "customer_id",
