@@ -37,11 +37,12 @@ def write_ingest(spark: SparkSession, data_dir: str, out: str) -> None:
         checked.where("reason IS NOT NULL").select("file_name", "row_no", "reason").write.mode("overwrite").parquet(
             os.path.join(out, "quarantine")
         )
+        # Every export row is in the validated rows once, so they also give the per-file counts.
+        exports.manifest_reconciliation(read_export_files(spark, data_dir), checked).write.mode("overwrite").parquet(
+            os.path.join(out, "reconciliation")
+        )
     finally:
         checked.unpersist()
-    exports.manifest_reconciliation(read_export_files(spark, data_dir), rows).write.mode("overwrite").parquet(
-        os.path.join(out, "reconciliation")
-    )
 
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
