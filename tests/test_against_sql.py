@@ -41,6 +41,7 @@ CASES = [
     (snapshot_jobs.labelled_features, snapshot_jobs.LABELLED_FEATURES_SQL),
     (snapshot_jobs.non_buyer_features, snapshot_jobs.NON_BUYER_FEATURES_SQL),
     (snapshot_jobs.customers_by_spend, snapshot_jobs.CUSTOMERS_BY_SPEND_SQL),
+    (snapshot_jobs.rfm_segments, snapshot_jobs.RFM_SEGMENTS_SQL),
     (snapshot_jobs.month_snapshot, snapshot_jobs.MONTH_SNAPSHOT_SQL),
     (snapshot_jobs.training_set, snapshot_jobs.TRAINING_SET_SQL),
     (snapshot_jobs.snapshot_all_months, snapshot_jobs.SNAPSHOT_ALL_MONTHS_SQL),

@@ -72,6 +72,13 @@ def customers_by_spend(spark: SparkSession, data_dir: str, month: str = HOLDOUT)
     return ranked.select("customer_id", "total_spend", "spend_rank")
 
 
+def rfm_segments(spark: SparkSession, data_dir: str, month: str = HOLDOUT) -> DataFrame:
+    """Recency, frequency and monetary scores (1-5) of customers with purchase history."""
+    from tillcast.operators.segments import rfm_segments as segments
+
+    return segments(read_invoice_lines(spark, data_dir), month)
+
+
 # Reference SQL, written the long way: per target month, the history join,
 # one aggregate per cohort side and a left join, sharing no shortcut with the
 # one-pass engine.
@@ -188,3 +195,26 @@ SELECT coalesce(a.target_month, b.target_month) AS target_month,
 FROM a FULL OUTER JOIN b ON a.target_month = b.target_month AND a.customer_id = b.customer_id
 WHERE a.customer_id IS NULL OR b.customer_id IS NULL OR {_DIFFERS}
 """
+
+RFM_SEGMENTS_SQL = f"""
+WITH p AS (
+  SELECT customer_id,
+    date_diff('day', max(CAST(invoice_date AS DATE)), DATE '2011-11-01') AS recency_days,
+    CAST(count(DISTINCT CAST(invoice_date AS DATE)) AS BIGINT) AS frequency,
+    CAST(sum(CAST(quantity AS DECIMAL(20,0)) * price) AS DOUBLE) AS monetary
+  FROM ({_HISTORY_2011_11}) WHERE NOT is_c GROUP BY customer_id),
+r AS (
+  SELECT *, count(*) OVER () AS n,
+    row_number() OVER (ORDER BY recency_days ASC, customer_id) AS pr,
+    row_number() OVER (ORDER BY frequency DESC, customer_id) AS pf,
+    row_number() OVER (ORDER BY monetary DESC, customer_id) AS pm
+  FROM p),
+s AS (
+  SELECT customer_id, CAST(recency_days AS INTEGER) AS recency_days, frequency, monetary,
+    CAST(5 - floor(5 * (pr - 1) / n) AS INTEGER) AS r_score,
+    CAST(5 - floor(5 * (pf - 1) / n) AS INTEGER) AS f_score,
+    CAST(5 - floor(5 * (pm - 1) / n) AS INTEGER) AS m_score
+  FROM r)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_segment
+FROM s
+"""
