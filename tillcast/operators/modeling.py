@@ -60,9 +60,19 @@ def with_random_split(df: DataFrame, seed: int = 42, weights: tuple[float, float
     return train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
 
 
+# Training rows per partition while fitting: tree learners make one pass per
+# level and iteration, so partitions far smaller than this only add task overhead.
+ROWS_PER_FIT_PARTITION = 100_000
+
+
+def fit_partitions(df: DataFrame) -> int:
+    """Partitions for fitting ``df``: one per ``ROWS_PER_FIT_PARTITION`` rows, at least one."""
+    return max(1, -(-df.count() // ROWS_PER_FIT_PARTITION))
+
+
 def stable_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Hash partition by the row key and sort within partitions: a fixed layout for fitting."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or fit_partitions(df)
     return df.repartition(n, *KEYS).sortWithinPartitions(*KEYS)
 
 
