@@ -73,3 +73,11 @@ def test_prediction_preview_takes_first_keys(spark, medium_dir):
     first = sorted((r["target_month"], r["customer_id"]) for r in scored)[:5]
     assert [(r["target_month"], r["customer_id"]) for r in preview] == first
     assert all(len(r["features"]) == 12 for r in preview)
+
+
+def test_random_row_split_is_repeatable(spark, medium_dir):
+    first = {(r["target_month"], r["customer_id"]): r["split"] for r in model_jobs.random_row_split(spark, medium_dir).collect()}
+    second = {(r["target_month"], r["customer_id"]): r["split"] for r in model_jobs.random_row_split(spark, medium_dir).collect()}
+    assert first == second
+    share = sum(v == "train" for v in first.values()) / len(first)
+    assert 0.6 < share < 0.8
