@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.operators.ranking import range_buckets
+from tillcast.sources.tables import checkpointed
 
 
 def exact_auc(df: DataFrame, score: str, label: str = "label", buckets: int = 256, by: tuple[str, ...] = ()) -> DataFrame:
     """rows, positives and auc (null without positives or negatives), per group of ``by``."""
     keys = list(by)
     is_pos = (F.col(label) == 1).cast("long")
-    g = df.groupBy(*keys, F.col(score).cast("double").alias("s")).agg(
-        F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")
+    # One row per distinct score (and group); written once so that the quantile
+    # pass and the counting pass do not each recompute the scores.
+    g = checkpointed(
+        df.groupBy(*keys, F.col(score).cast("double").alias("s")).agg(
+            F.sum(is_pos).alias("pos"), F.sum(1 - is_pos).alias("neg")
+        )
     )
     b = range_buckets(g, "s", buckets)
     per_bucket = b.groupBy(*keys, "_bucket").agg(F.sum("neg").alias("bucket_neg"))
