@@ -90,3 +90,13 @@ def test_command_line_lists_every_job():
     names = set(cli.jobs())
     assert {"training_set", "cohort_counts", "invoice_upsert", "propensity_report"} <= names
     assert "write_ingest" not in names
+
+
+def test_command_line_runs_a_job(small_dir, scratch, spark):
+    import os
+
+    from tillcast import cli
+
+    out = os.path.join(scratch, "activity")
+    assert cli.main(["monthly_activity", small_dir, out]) == 0
+    assert spark.read.parquet(out).columns == ["customer_id", "month", "first_purchase_date", "last_purchase_date"]

@@ -144,16 +144,6 @@ def customer_months(
     return facts_to_months(line_facts(lines, until_month, rules, purchase_invoices))
 
 
-FACT_KEYS = ("customer_id", "is_c", "kind", "value", "day")
-
-
-def merge_facts(facts: DataFrame) -> DataFrame:
-    """Combine fact tables built from separate parts of the lines (e.g. stream batches)."""
-    return facts.groupBy(*FACT_KEYS).agg(
-        F.min("first_month").alias("first_month"), F.sum("spend").alias("spend"), F.sum("qty").alias("qty")
-    )
-
-
 def facts_to_months(facts: DataFrame) -> DataFrame:
     """Roll distinct facts up to (customer, month) rows; see :func:`customer_months`."""
     kind, is_c = F.col("kind"), F.col("is_c")

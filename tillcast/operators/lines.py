@@ -15,9 +15,6 @@ from tillcast.functions.months import before_month, check_month, month_start, ne
 from tillcast.settings import DEFAULT_RULES, LineRules
 from tillcast.sources.tables import checkpointed
 
-PREPARED_EXTRA = ("cancel_flag", "month", "day", "postage", "spend", "uk")
-
-
 def rename_column(df: DataFrame, old_name: str, new_name: str) -> DataFrame:
     """Rename the column whose name equals ``old_name`` ignoring case and move it last.
 

@@ -177,7 +177,3 @@ def probability_of_one(col: str = "probability") -> Column:
     """Probability of label 1 (index 1 under the alphabetical label index)."""
     return vector_to_array(F.col(col)).getItem(1)
 
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Scored rows with key, label, raw prediction, probability and prediction."""
-    return model.transform(rows)
