@@ -34,6 +34,7 @@ CASES = [
     (cohort_jobs.cohort_counts_all_months, cohort_jobs.COHORT_COUNTS_ALL_MONTHS_SQL),
     (cohort_jobs.monthly_retention, cohort_jobs.MONTHLY_RETENTION_SQL),
     (cohort_jobs.buyer_transitions, cohort_jobs.BUYER_TRANSITIONS_SQL),
+    (cohort_jobs.customer_lifetime_summary, cohort_jobs.CUSTOMER_LIFETIME_SUMMARY_SQL),
     (snapshot_jobs.purchase_profile, snapshot_jobs.PURCHASE_PROFILE_SQL),
     (snapshot_jobs.cancellation_profile, snapshot_jobs.CANCELLATION_PROFILE_SQL),
     (snapshot_jobs.purchase_cadence, snapshot_jobs.PURCHASE_CADENCE_SQL),

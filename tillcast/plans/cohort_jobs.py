@@ -192,3 +192,24 @@ SELECT strftime(months.m, '%Y-%m') AS month,
        AS BIGINT) AS lapsed
 FROM months
 """
+
+
+def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per identified customer: active span, lines, spend and invoices over the whole history."""
+    return ops.customer_lifetime_summary(read_invoice_lines(spark, data_dir))
+
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = """
+WITH il AS (SELECT *, starts_with(invoice, 'C') AS is_c, CAST(quantity AS DECIMAL(20,0)) * price AS spend
+            FROM invoice_lines WHERE customer_id IS NOT NULL)
+SELECT customer_id,
+  strftime(min(invoice_date), '%Y-%m') AS first_month,
+  strftime(max(invoice_date), '%Y-%m') AS last_month,
+  CAST(count(DISTINCT strftime(invoice_date, '%Y-%m')) AS BIGINT) AS active_months,
+  CAST(count(*) AS BIGINT) AS lines,
+  CAST(coalesce(sum(spend) FILTER (WHERE NOT is_c), 0) AS DOUBLE) AS purchase_spend,
+  CAST(coalesce(sum(spend) FILTER (WHERE is_c), 0) AS DOUBLE) AS cancellation_spend,
+  CAST(count(DISTINCT invoice) FILTER (WHERE NOT is_c) AS BIGINT) AS purchase_invoices,
+  CAST(count(DISTINCT invoice) FILTER (WHERE is_c) AS BIGINT) AS cancellation_invoices
+FROM il GROUP BY customer_id
+"""
