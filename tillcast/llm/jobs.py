@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, mixing, sharding
+from tillcast.llm import bpe, mixing, quality_rules, sharding
 from tillcast.llm.storage import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -51,3 +51,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources at weights 3, 1 and 2 takes of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document and whether base rules and learned rules keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return quality_rules.judged_documents(docs, read_table(spark, data_dir, "labels")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+    )

@@ -60,7 +60,7 @@ def write_shards(
         .drop("count")
     )
     shuffled = gathered.join(starts, ["_shard", "_bucket"]).select(
-        "_shard", "_start", F.posexplode(F.shuffle(F.array_sort("_rows"), seed)).alias("_place", "_row")
+        "_shard", "_start", F.posexplode(F.shuffle(F.sort_array("_rows"), seed)).alias("_place", "_row")
     )
     return stored(
         shuffled.select("_row.*", F.col("_shard").alias("shard"), (F.col("_start") + F.col("_place")).alias("slot")),
