@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, mixing, quality_rules, sharding
+from tillcast.llm import bpe, mixing, near_duplicates, quality_rules, sharding
 from tillcast.llm.storage import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -66,3 +66,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_failed",
         "kept",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document by shingles of four words, and whether it is the one to keep."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return near_duplicates.near_duplicate_groups(docs, words=4).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id")
+    )
