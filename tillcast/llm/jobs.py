@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, mixing, near_duplicates, quality_rules, sharding
+from tillcast.llm import bpe, mixing, near_duplicates, quality_rules, sharding, vector_neighbours
 from tillcast.llm.storage import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -74,3 +74,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(docs, words=4).withColumn(
         "kept", F.col("doc_id") == F.col("component_id")
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct links and group of every embedding at a cosine of 0.95, and whether it is the one to keep."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return vector_neighbours.linked_vectors(vectors).select(
+        F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
+    )
