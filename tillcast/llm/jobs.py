@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.llm import bpe, mixing, near_duplicates, quality_rules, sharding, vector_neighbours
+from tillcast.llm import bpe, mixing, near_duplicates, privacy, quality_rules, sharding, vector_neighbours
 from tillcast.llm.storage import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -82,3 +82,23 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vector_neighbours.linked_vectors(vectors).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document, with the terms that reveal it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = privacy.personal_spans(docs)
+    values = F.filter("spans", lambda s: s["kind"] != "term")
+
+    def places(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, privacy.KINDS[:4]),
+        F.sha2(places(values), 256).alias("base_sha256"),
+        places(F.col("spans")).alias("spans"),
+    )
