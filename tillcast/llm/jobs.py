@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import bpe, mixing, near_duplicates, privacy, quality_rules, sharding, vector_neighbours
 from tillcast.llm.storage import read_table
+from tillcast.llm.toxicity import toxicity
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -102,3 +103,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(places(values), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score and verdict of every document."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return toxicity(docs, labels).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
