@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import bpe, mixing, near_duplicates, privacy, quality_rules, sharding, vector_neighbours
+from tillcast.llm.repeated_passages import without_repeated_passages
 from tillcast.llm.storage import read_table
 from tillcast.llm.toxicity import toxicity
 
@@ -109,3 +110,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and verdict of every document."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return toxicity(docs, labels).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that lie in passages occurring more than once, and a checksum of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_passages(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
