@@ -86,3 +86,24 @@ def words(block: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def lower_case(block: np.ndarray) -> np.ndarray:
     """``block`` with A-Z in lower case."""
     return np.where((block >= 65) & (block <= 90), block + np.uint8(32), block)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str, rows: int) -> Iterator[pa.Table]:
+    """Sorted batches joined to tables of about ``rows`` rows that never split a group of equal ``column`` values."""
+    waiting: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        waiting.append(batch)
+        count += batch.num_rows
+        if count < rows:
+            continue
+        table = pa.Table.from_batches(waiting)
+        keys = table[column].to_numpy()
+        # The last group may go on in the next batch.
+        whole = int(np.searchsorted(keys, keys[-1]))
+        if whole:
+            yield table.slice(0, whole)
+        waiting = table.slice(whole).to_batches()
+        count -= whole
+    if count:
+        yield pa.Table.from_batches(waiting)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import bpe, mixing, near_duplicates, privacy, quality_rules, sharding, vector_neighbours
+from tillcast.llm.repeated_lines import without_repeated_lines
 from tillcast.llm.repeated_passages import without_repeated_passages
 from tillcast.llm.storage import read_table
 from tillcast.llm.toxicity import toxicity
@@ -118,3 +119,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_repeated_passages(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that nearly repeat an earlier line: how many every document loses, and the text that is left."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return without_repeated_lines(docs).select("doc_id", "n_removed_lines", "text")

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.hashing import PrefixHashes, mixed, text_blocks
+from tillcast.llm.hashing import PrefixHashes, mixed, text_blocks, whole_groups
 from tillcast.llm.storage import stored
 
 WINDOW = 400
@@ -215,20 +215,7 @@ def compare_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             [pa.array(table["row"].to_numpy()[rows]), pa.array(base + starts), pa.array(base + ends)], ["row", "start", "end"]
         )
 
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(b.num_rows for b in waiting) < BATCH_FRAGMENTS:
-            continue
-        table = pa.Table.from_batches(waiting)
-        anchors = table["anchor"].to_numpy()
-        # The last anchor may go on in the next batch.
-        whole = int(np.searchsorted(anchors, anchors[-1]))
-        if whole:
-            yield compared(table.slice(0, whole))
-        waiting = table.slice(whole).to_batches()
-    if waiting:
-        yield compared(pa.Table.from_batches(waiting))
+    yield from map(compared, whole_groups(batches, "anchor", BATCH_FRAGMENTS))
 
 
 def count_windows(parts: DataFrame) -> DataFrame:
