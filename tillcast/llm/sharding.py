@@ -16,10 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.llm.quality_rules import named
 from tillcast.llm.storage import stored
 
 SHARDS = 16
 BUCKET_BYTES = 8 << 20
+# Counted for each row besides its text, so that short texts do not fill a bucket with too many rows.
+ROW_BYTES = 2048
 
 
 def shard_of(key: Column, shards: int) -> Column:
@@ -29,6 +32,22 @@ def shard_of(key: Column, shards: int) -> Column:
     ]
 
 
+def shuffled(rows: Column, *seeds: Column) -> Column:
+    """The array ``rows`` in an order drawn by a Fisher-Yates shuffle; ``seeds`` decide the draws."""
+
+    def step(order: Column, i: Column) -> Column:
+        # The new place takes over what stood at a drawn one, or keeps its own.
+        drawn = F.pmod(F.xxhash64(*seeds, i), i + 1).cast("int")
+        moved = F.concat(F.slice(order, 1, drawn), F.array(i), F.slice(order, drawn + 2, i), F.slice(order, drawn + 1, 1))
+        return F.when(drawn == i, F.concat(order, F.array(i))).otherwise(moved)
+
+    def reordered(own: Column) -> Column:
+        steps = F.slice(F.sequence(F.lit(0), F.size(own)), 2, F.size(own) - 1)
+        return F.transform(F.aggregate(steps, F.array(F.lit(0)), step), lambda place: F.get(own, place))
+
+    return named(rows, reordered)
+
+
 def write_shards(
     docs: DataFrame, shards: int = SHARDS, seed: int = 17, bucket_bytes: int = BUCKET_BYTES, key: str = "doc_id"
 ) -> DataFrame:
@@ -41,7 +60,7 @@ def write_shards(
     empty table gives an empty result.
     """
     rows = docs.drop("shard", "slot")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
     total = rows.agg(F.sum(size)).first()[0] or 0
     buckets = total // (shards * bucket_bytes) + 1
     # Rows with the same key are told apart by their text, so that they spread too.
@@ -59,10 +78,10 @@ def write_shards(
         )
         .drop("count")
     )
-    shuffled = gathered.join(starts, ["_shard", "_bucket"]).select(
-        "_shard", "_start", F.posexplode(F.shuffle(F.sort_array("_rows"), seed)).alias("_place", "_row")
+    placed_rows = gathered.join(starts, ["_shard", "_bucket"]).select(
+        "_shard", "_start", F.posexplode(shuffled(F.sort_array("_rows"), F.lit(seed), F.col("_shard"), F.col("_start"))).alias("_place", "_row")
     )
     return stored(
-        shuffled.select("_row.*", F.col("_shard").alias("shard"), (F.col("_start") + F.col("_place")).alias("slot")),
+        placed_rows.select("_row.*", F.col("_shard").alias("shard"), (F.col("_start") + F.col("_place")).alias("slot")),
         "shards",
     )
