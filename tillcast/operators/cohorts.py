@@ -65,7 +65,14 @@ def non_buyers(lines: DataFrame, month: str) -> DataFrame:
     Customers first seen after ``month`` and those with only undated lines
     are included.
     """
-    return size_checked_join(customers(lines), buyers(lines, month), "customer_id", "left_anti")
+    active = F.coalesce(in_month(F.col("invoice_date"), month), F.lit(False))
+    return (
+        identified_lines(lines)
+        .groupBy("customer_id")
+        .agg(F.bool_or(active).alias("active"))
+        .where(~F.col("active"))
+        .select("customer_id")
+    )
 
 
 def buyer_history(lines: DataFrame, month: str) -> DataFrame:
@@ -179,13 +186,13 @@ def cohort_counts_all_months(lines: DataFrame, rules: LineRules = DEFAULT_RULES)
 
 
 def approx_cohort_counts(lines: DataFrame, lg_config_k: int = 20, rules: LineRules = DEFAULT_RULES) -> DataFrame:
-    """Cohort sizes for every month from customer sketches, without a customer shuffle.
+    """Cohort sizes for every month, with distinct customers counted by sketches.
 
     Each month keeps two HLL sketches of its customers (all lines, purchase
-    lines). The history of M is the union of the sketches of earlier months;
-    intersections come from inclusion-exclusion of union estimates. Lines are
-    only grouped by month, so the shuffle is one sketch per month and task.
-    ``history_lines`` is exact.
+    lines). The history of M is the union of the sketches of earlier months.
+    Customers in both a month and its history are few beside the history, so a
+    difference of estimates would drown them; these overlaps are counted from
+    customer-month rows. ``history_lines`` is exact.
     """
     dated = dated_identified_lines(lines)
     is_p = ~L.is_cancellation("invoice", rules)
@@ -210,14 +217,13 @@ def approx_cohort_counts(lines: DataFrame, lg_config_k: int = 20, rules: LineRul
     def est(c):
         return F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).cast("bigint")
 
-    def both(a, b):
-        return F.when(F.col(a).isNull(), F.col(b)).otherwise(F.hll_union(a, b))
-
     buyers_n = est(F.col("s_all"))
     h_all, h_p = est(F.col("h_all")), est(F.col("h_p"))
-    bwh = F.greatest(F.lit(0).cast("bigint"), buyers_n + h_all - est(both("h_all", "s_all")))
-    pos = F.greatest(F.lit(0).cast("bigint"), buyers_n + h_p - est(both("h_p", "s_all")))
-    return hist.select(
+    overlaps = _month_level(lines, rules).select(
+        "month", F.col("buyers_with_history").cast("bigint").alias("bwh"), F.col("positives").cast("bigint").alias("pos")
+    )
+    bwh, pos = F.col("bwh"), F.col("pos")
+    return hist.join(overlaps, "month").select(
         F.date_format("month", "yyyy-MM").alias("target_month"),
         "history_lines",
         buyers_n.alias("buyers"),

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import lines as L
 from tillcast.functions.months import add_months, month_start, month_start_date, normalise_months
+from tillcast.operators.lines import history_before
 from tillcast.settings import DEFAULT_RULES, FEATURE_COLUMNS, LineRules
 
 _ITEM, _INVOICE, _DAY = 1, 2, 3
@@ -270,6 +271,14 @@ def labelled_features(lines: DataFrame, month: str, buyer: bool = True, rules: L
     return snap.where(F.col("label") == (1 if buyer else 0)).drop("target_month")
 
 
+def purchase_spend(lines: DataFrame, month: str, rules: LineRules = DEFAULT_RULES) -> DataFrame:
+    """Purchase spend over the history before ``month``, without the other totals of the profile."""
+    purchases = history_before(lines, month).where(~L.is_cancellation("invoice", rules))
+    return purchases.groupBy("customer_id").agg(
+        _zero(F.sum(L.line_spend()), "decimal(38,3)").cast("double").alias("total_spend")
+    )
+
+
 def purchase_profile(lines: DataFrame, month: str, rules: LineRules = DEFAULT_RULES) -> DataFrame:
     """Purchase totals and distinct counts over the history before ``month``."""
     months = customer_months(lines, until_month=month, rules=rules, purchase_invoices=True)
@@ -305,7 +314,15 @@ def purchase_cadence(lines: DataFrame, month: str, rules: LineRules = DEFAULT_RU
     The sum of consecutive gaps telescopes to last minus first, so no sorted
     list of days is needed. A single buying day gives 0.
     """
-    return customer_profile(lines, month, rules).select(*CADENCE_COLUMNS)
+    purchases = history_before(lines, month).where(~L.is_cancellation("invoice", rules))
+    days = purchases.select("customer_id", F.to_date("invoice_date").alias("day")).distinct()
+    spacing = F.datediff(F.max("day"), F.min("day")) / F.count("day")
+    return (
+        days.groupBy("customer_id")
+        .agg(F.count("day").alias("total_buying_days"), spacing.alias("delay_between_2_buying_act"))
+        .withColumn("delay_in_month_between_2_buying_act", F.col("delay_between_2_buying_act") / F.lit(30.0))
+        .select(*CADENCE_COLUMNS)
+    )
 
 
 def approx_purchase_profile(

@@ -20,7 +20,10 @@ def range_buckets(df: DataFrame, value_col: str, buckets: int = 256, out: str =
     """Add ``out``: the index of the quantile range holding ``value_col`` (ascending)."""
     probs = [i / buckets for i in range(1, buckets)]
     bounds = df.agg(F.percentile_approx(F.col(value_col).cast("double"), probs, 10000)).first()[0] or []
-    splits = [float("-inf"), *sorted({b for b in bounds if b is not None}), float("inf")]
+    cuts = sorted({b for b in bounds if b is not None})
+    if not cuts:
+        return df.withColumn(out, F.lit(0))
+    splits = [float("-inf"), *cuts, float("inf")]
     tmp = "_value_for_bucket"
     with_value = df.withColumn(tmp, F.coalesce(F.col(value_col).cast("double"), F.lit(float("-inf"))))
     bucketed = Bucketizer(splits=splits, inputCol=tmp, outputCol=out, handleInvalid="keep").transform(with_value)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillcast.operators import lines as ops
 from tillcast.settings import DEFAULT_PLAN
@@ -123,8 +125,9 @@ def write_history_split(lines: DataFrame, month: str, out: str) -> None:
 def read_split_side(spark: SparkSession, out: str, flag: str) -> DataFrame:
     from tillcast import schemas
 
-    path = os.path.join(out, f"cancel_flag={flag}")
-    return spark.read.schema(schemas.INVOICE_LINES).parquet(path).select(*schemas.LINE_COLUMNS)
+    # Reading the whole table and filtering gives an empty side where nothing was written.
+    schema = T.StructType([*schemas.INVOICE_LINES.fields, T.StructField("cancel_flag", T.StringType())])
+    return spark.read.schema(schema).parquet(out).where(F.col("cancel_flag") == flag).select(*schemas.LINE_COLUMNS)
 
 
 PURCHASE_CANCEL_SPLIT_SQL = f"""

@@ -66,8 +66,7 @@ def approx_purchase_profile(spark: SparkSession, data_dir: str, month: str = HOL
 
 def customers_by_spend(spark: SparkSession, data_dir: str, month: str = HOLDOUT) -> DataFrame:
     """Customers ranked by purchase spend before the month, ties by customer id."""
-    profile = ops.purchase_profile(read_invoice_lines(spark, data_dir), month).select("customer_id", "total_spend")
-    profile = checkpointed(profile)
+    profile = checkpointed(ops.purchase_spend(read_invoice_lines(spark, data_dir), month))
     ranked = global_position(profile, "total_spend", "spend_rank", descending=True, tiebreak=("customer_id",))
     return ranked.select("customer_id", "total_spend", "spend_rank")
 

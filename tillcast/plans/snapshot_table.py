@@ -36,13 +36,13 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table).select(*TABLE_COLUMNS)
 
 
-def written_months(spark: SparkSession, table: str) -> set[str]:
-    """Target months already present in the table (empty when it does not exist yet)."""
+def written_months(spark: SparkSession, table: str) -> dict[str, str]:
+    """Target months already present in the table with their role (empty when it does not exist yet)."""
     try:
-        rows = read_table(spark, table).select("target_month").distinct().collect()
+        rows = read_table(spark, table).select("target_month", "role").distinct().collect()
     except AnalysisException:
-        return set()
-    return {r[0] for r in rows}
+        return {}
+    return {r["target_month"]: r["role"] for r in rows}
 
 
 def _write_months(df: DataFrame, table: str) -> None:
@@ -64,13 +64,15 @@ def build_snapshot_table(
     holdout_month: str | None = DEFAULT_PLAN.holdout_month,
 ) -> DataFrame:
     """Write the snapshots of the training months (role 'train') and the holdout
-    month (role 'holdout') that the table lacks; return the table's rows of these months."""
+    month (role 'holdout') that the table lacks or holds in another role; return
+    the table's rows of these months."""
     train = normalise_months(training_months)
     roles = {m: "train" for m in train}
     if holdout_month is not None:
         roles[normalise_months([holdout_month])[0]] = "holdout"
     months = sorted(roles)
-    todo = [m for m in months if m not in written_months(spark, table)]
+    written = written_months(spark, table)
+    todo = [m for m in months if written.get(m) != roles[m]]
     if todo:
         role = F.create_map(*[x for m in todo for x in (F.lit(m), F.lit(roles[m]))])
         snaps = features.snapshots(lines, todo)
@@ -78,9 +80,14 @@ def build_snapshot_table(
     return read_table(spark, table).where(F.col("target_month").isin(months))
 
 
-def propensity_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and holdout snapshots written as a table partitioned by target month."""
-    table = os.path.join(run_folder(spark, "propensity_snapshots"), "snapshots")
+def propensity_snapshots(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Training and holdout snapshots written as a table partitioned by target month.
+
+    With ``table``, a lasting folder, months it already holds are not built
+    again, so a run that was stopped goes on where it was. Without it, every
+    run writes a table of its own.
+    """
+    table = table or os.path.join(run_folder(spark, "propensity_snapshots"), "snapshots")
     return build_snapshot_table(spark, read_invoice_lines(spark, data_dir), table)
 
 
@@ -98,11 +105,13 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def refresh_after_late_lines(
-    spark: SparkSession, lines: DataFrame, table: str, cutoff: str, months, work: str
+    spark: SparkSession, lines: DataFrame, table: str, cutoff: str, months, work: str, holdout_month: str | None = None
 ) -> DataFrame:
     """Apply lines loaded after ``cutoff`` to a table built from lines loaded up to it.
 
-    Returns the changed rows; rewrites only the target months with changes.
+    Returns the changed rows; rewrites only the target months with changes. A
+    month that had no rows before becomes a training month unless it is
+    ``holdout_month``.
     """
     month_list = normalise_months(months)
     late = F.col("loaded_at") > F.lit(cutoff).cast("timestamp_ntz")
@@ -111,7 +120,9 @@ def refresh_after_late_lines(
     )
     current = read_table(spark, table).where(F.col("target_month").isin(month_list))
     before = size_checked_join(current, late_customers, "customer_id", "left_semi")
-    after = features.snapshots(size_checked_join(lines, late_customers, "customer_id", "left_semi"), month_list)
+    after = checkpointed(
+        features.snapshots(size_checked_join(lines, late_customers, "customer_id", "left_semi"), month_list)
+    )
     delta_path = os.path.join(work, "delta")
     snapshot_changes(before, after).write.mode("overwrite").parquet(delta_path)
     delta = spark.read.parquet(delta_path)
@@ -121,7 +132,12 @@ def refresh_after_late_lines(
         keep = size_checked_join(
             current.where(F.col("target_month").isin(changed_months)), late_customers, "customer_id", "left_anti"
         )
-        fresh = after.where(F.col("target_month").isin(changed_months)).join(roles, "target_month", "left")
+        new_role = F.when(F.col("target_month") == holdout_month, "holdout").otherwise("train")
+        fresh = (
+            after.where(F.col("target_month").isin(changed_months))
+            .join(roles, "target_month", "left")
+            .withColumn("role", F.coalesce("role", new_role))
+        )
         staged = os.path.join(work, "staged")
         keep.select(*TABLE_COLUMNS).unionByName(fresh.select(*TABLE_COLUMNS)).write.mode("overwrite").parquet(staged)
         _write_months(spark.read.schema(TABLE_SCHEMA).parquet(staged), table)
