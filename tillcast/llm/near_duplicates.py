@@ -14,7 +14,7 @@ show which documents overlap:
    per member instead of all pairs. Union sketches estimate the similarity of a
    candidate, and the full sets decide.
 4. Lists that still join documents of different groups give those pairs too,
-   unless sizes and unique shingles rule them out.
+   unless sizes, unique shingles or parity bitmaps of the sets rule them out.
 
 Links are exact: a pair is linked only if its full sets are similar enough.
 """
@@ -35,6 +35,8 @@ from tillcast.llm.storage import stored
 SKETCH = 32
 # Retained hashes that a document must share to have a partner.
 SHARED = 0.375
+# 64-bit words of a bitmap that holds, for each bit, the parity of the hashes that fall on it.
+PARITY_WORDS = 16
 
 
 def document_shingles(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray]:
@@ -59,17 +61,25 @@ def document_shingles(batch: pa.RecordBatch, length: int) -> Iterator[np.ndarray
                 yield sums[:0]
 
 
+def parity_bits(values: np.ndarray) -> np.ndarray:
+    """Parity bitmap of a set; two bitmaps differ in no more bits than the sets in elements."""
+    size = PARITY_WORDS * 64
+    odd = np.bincount((values % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def with_sets(docs: DataFrame, length: int, whole: bool) -> DataFrame:
-    """Shingle sets of ``docs`` (doc_id, text): size, two checksums of the set, and its smallest hashes or all."""
+    """Shingle sets of ``docs`` (doc_id, text): size, two checksums of the set, and its smallest hashes or all (with its parity bitmap)."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, others, kept = [], [], [], []
+            sizes, sums, others, kept, bits = [], [], [], [], []
             for values in document_shingles(batch, length):
                 sizes.append(len(values))
                 sums.append(int(values.sum(dtype=np.uint64)))
                 others.append(int(np.bitwise_xor.reduce(mixed(values), initial=np.uint64(0))))
                 kept.append(values if whole else values[:SKETCH])
+                bits.append(parity_bits(values).tolist() if whole else None)
             offsets = np.cumsum([0, *map(len, kept)], dtype=np.int32)
             hashes = np.concatenate([*kept, np.zeros(0, np.uint64)]).view(np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -79,11 +89,12 @@ def with_sets(docs: DataFrame, length: int, whole: bool) -> DataFrame:
                     pa.array(np.array(sums, dtype=np.uint64).view(np.int64)),
                     pa.array(np.array(others, dtype=np.uint64).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes)),
+                    pa.array(bits, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "sum", "xor", "hashes"],
+                ["doc_id", "n_shingles", "sum", "xor", "hashes", "parity"],
             )
 
-    schema = "doc_id long, n_shingles long, sum long, xor long, hashes array<long>"
+    schema = "doc_id long, n_shingles long, sum long, xor long, hashes array<long>, parity array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(measure, schema)
 
 
@@ -143,13 +154,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .agg(F.count("*").alias("alone"))
     )
     sized = (
-        sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
+        sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "parity")
         .join(alone, "id", "left")
         .withColumn("shared", F.col("size") - F.coalesce("alone", F.lit(0)))
         .where(F.col("shared") * 100 >= F.col("size") * percent)
-        .select("id", "size", "shared")
+        .select("id", "size", "shared", "parity")
     )
-    members = stored(listed.join(sized, "id"), "shingle-lists")
+    sized = stored(sized, "likely-duplicates")
+    members = stored(listed.join(sized.drop("parity"), "id"), "shingle-lists")
 
     hubs = members.groupBy("hash").agg(F.min_by("id", F.struct(1 - F.col("shared") / F.col("size"), "id")).alias("hub"))
     stars = members.join(hubs, "hash").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
@@ -165,16 +177,24 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .where(F.col("rank") <= F.floor(F.col("kept") * (1 - SHARED)) + 1)
     )
     mixed_lists = grouped.groupBy("hash").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_members = stored(grouped.join(mixed_lists.select("hash"), "hash"), "shingle-lists")
-    left, right = (open_members.select("hash", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "size", "shared", "component"))) for x in "ab")
+    open_members = stored(
+        grouped.join(mixed_lists.select("hash"), "hash").join(sized.select("id", "parity"), "id"), "shingle-lists"
+    )
+    columns = ("id", "size", "shared", "component", "parity")
+    left, right = (open_members.select("hash", *(F.col(c).alias(f"{c}_{x}") for c in columns)) for x in "ab")
     most = F.least("shared_a", "shared_b")
+    apart = sum(
+        (F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i])) for i in range(PARITY_WORDS)), F.lit(0)
+    )
+    sizes = F.col("size_a") + F.col("size_b")
     across = (
         left.join(
             right,
             (left["hash"] == right["hash"])
             & (F.col("id_a") < F.col("id_b"))
             & (F.col("component_a") != F.col("component_b"))
-            & similar(most, F.col("size_a"), F.col("size_b"), percent),
+            & similar(most, F.col("size_a"), F.col("size_b"), percent)
+            & (apart * (100 + percent) <= sizes * (100 - percent)),
         )
         .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
         .distinct()

@@ -106,6 +106,8 @@ def describe_lines(rarity) -> object:
     """A function over batches of (doc_id, text) that describes every line with enough words."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A set of words is listed once in a partition, however often it occurs there.
+        seen: set[int] = set()
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, offsets, block in text_blocks(batch, 1):
@@ -113,11 +115,14 @@ def describe_lines(rarity) -> object:
                 if not len(lines.size):
                     continue
                 content = np.add.reduceat(mixed(lines.hashes), lines.first)
-                parity = [
-                    np.bitwise_xor.reduceat(np.uint64(1) << (lines.hashes >> np.uint64(shift) & np.uint64(63)), lines.first)
-                    for shift in (3, 17)
-                ]
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (lines.hashes & np.uint64(63)), lines.first)
+                fresh = np.zeros(len(content), dtype=bool)
+                values, firsts = np.unique(content, return_index=True)
+                fresh[[i for value, i in zip(values.tolist(), firsts.tolist(), strict=True) if value not in seen]] = True
+                seen.update(values.tolist())
                 owner, keys, places = list_keys(lines)
+                listed = fresh[owner]
+                owner, keys, places = owner[listed], keys[listed], places[listed]
                 order = np.argsort(owner, kind="stable")
                 bounds = np.searchsorted(owner[order], np.arange(len(lines.size) + 1)).astype(np.int32)
                 entries = pa.StructArray.from_arrays(
@@ -129,15 +134,24 @@ def describe_lines(rarity) -> object:
                         pa.array(lines.number),
                         pa.array(lines.size),
                         pa.array(content.view(np.int64)),
-                        *(pa.array(p.view(np.int64)) for p in parity),
+                        pa.array(parity.view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(bounds), entries),
                     ],
-                    ["doc_id", "line", "size", "content", "parity_a", "parity_b", "entries"],
+                    ["doc_id", "line", "size", "content", "parity", "entries"],
                 )
 
     return describe
 
 
+def first_of_each(table: pa.Table) -> pa.Table:
+    """The first entry of each word set in each list."""
+    key, content = table["key"].to_numpy(), table["content"].to_numpy()
+    order = np.lexsort((np.arange(len(key)), content, key))
+    fresh = np.ones(len(key), dtype=bool)
+    fresh[1:] = (key[order[1:]] != key[order[:-1]]) | (content[order[1:]] != content[order[:-1]])
+    return table.take(pa.array(np.sort(order[fresh])))
+
+
 def promising_pairs(every: bool) -> object:
     """A function over list entries sorted by key that gives pairs (later, earlier) worth verifying.
 
@@ -146,9 +160,9 @@ def promising_pairs(every: bool) -> object:
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "key", BATCH_ENTRIES):
+        for table in map(first_of_each, whole_groups(batches, "key", BATCH_ENTRIES)):
             key, size, place = (table[c].to_numpy().astype(np.int64) for c in ("key", "size", "place"))
-            parity = [table[c].to_numpy().view(np.uint64) for c in ("parity_a", "parity_b")]
+            parity = table["parity"].to_numpy().view(np.uint64)
             number = np.arange(len(key))
             best, choice, count = np.full(len(key), 255), np.full(len(key), -1), np.zeros(len(key), dtype=np.int64)
             found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -158,7 +172,7 @@ def promising_pairs(every: bool) -> object:
                 earlier = later - step
                 need = least_overlap(size[later], size[earlier])
                 left = np.minimum(size[later] - place[later], size[earlier] - place[earlier])
-                apart = np.maximum(*(np.bitwise_count(p[later] ^ p[earlier]).astype(np.int64) for p in parity))
+                apart = np.bitwise_count(parity[later] ^ parity[earlier]).astype(np.int64)
                 good = (left >= need) & (apart <= size[later] + size[earlier] - 2 * need)
                 a, b, apart = later[good], earlier[good], apart[good]
                 if every:
@@ -205,7 +219,7 @@ def verified(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
     used = pairs.select(F.col("later").alias("content")).union(pairs.select("earlier")).distinct()
     wanted = places.join(used, "content").select("content", "first.*")
     by_text = wanted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    texts = docs.join(by_text, "doc_id").select("doc_id", "text", "lines")
+    texts = size_checked_join(docs, by_text, "doc_id", "inner").select("doc_id", "text", "lines")
     sets = texts.mapInArrow(word_sets, "doc_id long, line long, words array<long>").join(wanted, ["doc_id", "line"])
     sets = stored(sets.select("content", "words"), "line-words")
     sides = [sets.select(F.col("content").alias(x), F.col("words").alias(f"words_{x}")) for x in ("later", "earlier")]
@@ -230,17 +244,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rarity[table["slot"].to_numpy()] = table["lines"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(rarity, 2**31 - 1).astype(np.int32))
     schema = (
-        "doc_id long, line long, size long, content long, parity_a long, parity_b long, "
+        "doc_id long, line long, size long, content long, parity long, "
         "entries array<struct<key: long, place: int>>"
     )
     lines = stored(rows.mapInArrow(describe_lines(shared), schema), "lines")
 
     places = stored(lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("first")), "first-lines")
-    distinct = lines.join(
-        places.select("content", F.col("first.doc_id").alias("doc_id"), F.col("first.line").alias("line")),
-        ["content", "doc_id", "line"],
-    )
-    entries = distinct.select("doc_id", "line", "size", "content", "parity_a", "parity_b", F.inline("entries"))
+    entries = lines.select("doc_id", "line", "size", "content", "parity", F.inline("entries"))
     pair = "later long, earlier long, candidates long"
 
     def candidates(table: DataFrame, every: bool) -> DataFrame:
