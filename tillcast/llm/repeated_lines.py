@@ -35,6 +35,8 @@ PERCENT = 80
 TABLE_BITS = 20
 FREQUENT = 200
 BATCH_ENTRIES = 200_000
+# 64-bit words of the parity bitmap by which lines without a match so far are compared.
+PARITY_WORDS = 8
 
 
 class Lines:
@@ -115,7 +117,11 @@ def describe_lines(rarity) -> object:
                 if not len(lines.size):
                     continue
                 content = np.add.reduceat(mixed(lines.hashes), lines.first)
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (lines.hashes & np.uint64(63)), lines.first)
+                bit, word = np.uint64(1) << (lines.hashes & np.uint64(63)), lines.hashes >> np.uint64(6) & np.uint64(7)
+                wide = np.stack(
+                    [np.bitwise_xor.reduceat(np.where(word == w, bit, 0), lines.first) for w in range(PARITY_WORDS)], axis=1
+                )
+                parity = np.bitwise_xor.reduce(wide, axis=1)
                 fresh = np.zeros(len(content), dtype=bool)
                 values, firsts = np.unique(content, return_index=True)
                 fresh[[i for value, i in zip(values.tolist(), firsts.tolist(), strict=True) if value not in seen]] = True
@@ -135,9 +141,12 @@ def describe_lines(rarity) -> object:
                         pa.array(lines.size),
                         pa.array(content.view(np.int64)),
                         pa.array(parity.view(np.int64)),
+                        pa.FixedSizeListArray.from_arrays(pa.array(wide.ravel().view(np.int64)), PARITY_WORDS).cast(
+                            pa.list_(pa.int64())
+                        ),
                         pa.ListArray.from_arrays(pa.array(bounds), entries),
                     ],
-                    ["doc_id", "line", "size", "content", "parity", "entries"],
+                    ["doc_id", "line", "size", "content", "parity", "wide", "entries"],
                 )
 
     return describe
@@ -163,6 +172,8 @@ def promising_pairs(every: bool) -> object:
         for table in map(first_of_each, whole_groups(batches, "key", BATCH_ENTRIES)):
             key, size, place = (table[c].to_numpy().astype(np.int64) for c in ("key", "size", "place"))
             parity = table["parity"].to_numpy().view(np.uint64)
+            if every:
+                wide = table["wide"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
             number = np.arange(len(key))
             best, choice, count = np.full(len(key), 255), np.full(len(key), -1), np.zeros(len(key), dtype=np.int64)
             found: list[tuple[np.ndarray, np.ndarray]] = []
@@ -173,10 +184,12 @@ def promising_pairs(every: bool) -> object:
                 need = least_overlap(size[later], size[earlier])
                 left = np.minimum(size[later] - place[later], size[earlier] - place[earlier])
                 apart = np.bitwise_count(parity[later] ^ parity[earlier]).astype(np.int64)
-                good = (left >= need) & (apart <= size[later] + size[earlier] - 2 * need)
-                a, b, apart = later[good], earlier[good], apart[good]
+                most = size[later] + size[earlier] - 2 * need
+                good = (left >= need) & (apart <= most)
+                a, b, apart, most = later[good], earlier[good], apart[good], most[good]
                 if every:
-                    found.append((a, b))
+                    close = np.bitwise_count(wide[a] ^ wide[b]).sum(axis=1, dtype=np.int64) <= most
+                    found.append((a[close], b[close]))
                 else:
                     count[a] += 1
                     nearer = apart <= best[a]
@@ -244,13 +257,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rarity[table["slot"].to_numpy()] = table["lines"].to_numpy()
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(rarity, 2**31 - 1).astype(np.int32))
     schema = (
-        "doc_id long, line long, size long, content long, parity long, "
+        "doc_id long, line long, size long, content long, parity long, wide array<long>, "
         "entries array<struct<key: long, place: int>>"
     )
     lines = stored(rows.mapInArrow(describe_lines(shared), schema), "lines")
 
     places = stored(lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("first")), "first-lines")
-    entries = lines.select("doc_id", "line", "size", "content", "parity", F.inline("entries"))
+    listed = ("doc_id", "line", "size", "content", "parity")
+    entries = lines.select(*listed, F.inline("entries"))
     pair = "later long, earlier long, candidates long"
 
     def candidates(table: DataFrame, every: bool) -> DataFrame:
@@ -269,7 +283,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     unsure = stored(unsure.select(F.col("later").alias("content")), "unsure-lines")
     if not unsure.isEmpty():
         keys = size_checked_join(entries, unsure, "content", "left_semi").select("key").distinct()
-        rest = candidates(size_checked_join(entries, keys, "key", "left_semi"), every=True)
+        wider = lines.select(*listed, "wide", F.inline("entries"))
+        rest = candidates(size_checked_join(wider, keys, "key", "left_semi"), every=True)
         rest = rest.join(unsure, F.col("later") == F.col("content"), "left_semi").select("later", "earlier").distinct()
         near = near.union(verified(stored(rest, "line-candidates"), places, rows))
     similar = near.select(F.col("later").alias("content")).distinct().withColumn("similar", F.lit(True))
