@@ -255,6 +255,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     table = counts.toArrow()
     rarity = np.zeros(1 << TABLE_BITS, dtype=np.int64)
     rarity[table["slot"].to_numpy()] = table["lines"].to_numpy()
+    # Rare words fill all entries alike; what is above that comes from frequent ones.
+    rarity = np.maximum(0, rarity - int(np.median(rarity)))
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(rarity, 2**31 - 1).astype(np.int32))
     schema = (
         "doc_id long, line long, size long, content long, parity long, wide array<long>, "
