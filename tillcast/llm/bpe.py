@@ -1,8 +1,8 @@
 """Byte-pair encoding and decoding of whole documents.
 
 The encoder does not replay merges. It walks a piece from left to right, taking
-the longest vocabulary entry that starts at each byte (all entries are found in
-one Aho-Corasick pass) and keeps an entry only if the pair it forms with the
+the longest vocabulary entry that starts at each byte (found by an Aho-Corasick
+automaton of all entries) and keeps an entry only if the pair it forms with the
 entry before is one that merging could have left standing. If it is not, the
 next shorter entry is tried, and if none fits, the entry before is given up. A
 byte position from which no continuation exists is never visited twice, so the
@@ -78,6 +78,7 @@ class ByteBpe:
         # Merging an entry's own text always gives the entry back.
         self.whole = vocabulary
         self.length = {token: len(text) for text, token in vocabulary.items()}
+        self.widest = max(self.length.values())
         # The next shorter entry with which an entry begins.
         self.shorter: dict[int, int | None] = {}
         for text, token in vocabulary.items():
@@ -124,13 +125,16 @@ class ByteBpe:
         if text in self.whole:
             return (self.whole[text],)
         end = len(text)
-        # Matches come by their last byte, so a later one at a start is longer.
-        longest: list[int | None] = [None] * end
-        for last, (length, token) in self.matcher.iter(text):
-            longest[last + 1 - length] = token
+        at = 0
         out: list[int] = []
+        # Often the longest entry at each place is right for a good part of the piece.
+        for last, (length, token) in self.matcher.iter_long(text):
+            if last + 1 - length != at or (out and not self.compatible(out[-1], token)):
+                break
+            out.append(token)
+            at = last + 1
         dead = bytearray(end + 1)
-        at, token = 0, longest[0]
+        token = self._longest_at(text, at)
         while at < end:
             while token is not None:
                 after = at + self.length[token]
@@ -140,7 +144,7 @@ class ByteBpe:
             if token is not None:
                 out.append(token)
                 at = after
-                token = longest[at] if at < end else None
+                token = self._longest_at(text, at)
             else:
                 if not out:
                     raise ValueError(f"the vocabulary cannot spell {piece[:40]!r}")
@@ -150,6 +154,12 @@ class ByteBpe:
                 token = self.shorter[token]
         return tuple(out)
 
+    def _longest_at(self, text: str, at: int) -> int | None:
+        """The longest vocabulary entry that starts at ``at``."""
+        for last, (length, token) in self.matcher.iter_long(text[at : at + self.widest]):
+            return token if last + 1 == length else None
+        return None
+
     def _encode_word(self, word: str) -> tuple[int, ...]:
         encode = self.encode_piece if len(word) <= LONG_WORD else self._encode_piece
         return tuple(chain.from_iterable(map(encode, PIECES.findall(word))))
