@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -49,6 +49,19 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(spare)) for b in range(256)]
 
 
+class Remembered(dict):
+    """Results of a function by argument; all are forgotten when there are ``limit`` of them."""
+
+    def __init__(self, function: Callable, limit: int):
+        self.function, self.limit = function, limit
+
+    def __missing__(self, key: object) -> object:
+        if len(self) >= self.limit:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
+
+
 class ByteBpe:
     """Encoder and decoder for one vocabulary file (byte-level BPE, JSON)."""
 
@@ -88,8 +101,8 @@ class ByteBpe:
             self.shorter[token] = vocabulary[text[:cut]] if cut else None
 
         self.compatible = lru_cache(CACHED_PAIRS)(self._stay_apart)
-        self.encode_piece = lru_cache(CACHED_WORDS)(self._encode_piece)
-        self.encode_word = lru_cache(CACHED_WORDS)(self._encode_word)
+        self.encode_piece = Remembered(self._encode_piece, CACHED_WORDS).__getitem__
+        self.encode_word = Remembered(self._encode_word, CACHED_WORDS).__getitem__
 
         words = {token: bytes(values[c] for c in text) for text, token in vocabulary.items()}
         words |= {token: text.encode() for text, token in self.added.items()}
