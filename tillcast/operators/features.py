@@ -296,7 +296,8 @@ def purchase_profile(lines: DataFrame, month: str, rules: LineRules = DEFAULT_RU
 
 def cancellation_profile(lines: DataFrame, month: str, rules: LineRules = DEFAULT_RULES) -> DataFrame:
     """Cancellation totals and distinct counts over the history before ``month``."""
-    months = customer_months(lines, until_month=month, rules=rules)
+    cancellations = lines.where(L.is_cancellation("invoice", rules))
+    months = customer_months(cancellations, until_month=month, rules=rules)
     h = history_as_of(months, [month], "cancellation")
     return h.select(
         "customer_id",

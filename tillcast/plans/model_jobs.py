@@ -47,19 +47,24 @@ def _training(spark: SparkSession, data_dir: str, job: str, plan: PropensityPlan
     return written_snapshots(spark, data_dir, plan.training_months, folder)
 
 
+def _snapshot_rows(spark: SparkSession, data_dir: str, months) -> DataFrame:
+    """Snapshots of ``months`` for jobs that read them once, so they are not written."""
+    return features.snapshots(read_invoice_lines(spark, data_dir), months)
+
+
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with the twelve features packed into one vector."""
-    return ml.feature_vectors(_training(spark, data_dir, "feature_vectors"))
+    return ml.feature_vectors(_snapshot_rows(spark, data_dir, PLAN.training_months))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deterministic 70/30 split by customer."""
-    return ml.with_customer_split(_training(spark, data_dir, "train_test_split")).select(*ml.KEYS, "split")
+    return ml.with_customer_split(_snapshot_rows(spark, data_dir, PLAN.training_months)).select(*ml.KEYS, "split")
 
 
 def train_test_split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deterministic 70/30 split by row key."""
-    return ml.with_row_split(_training(spark, data_dir, "train_test_split_rows")).select(*ml.KEYS, "split")
+    return ml.with_row_split(_snapshot_rows(spark, data_dir, PLAN.training_months)).select(*ml.KEYS, "split")
 
 
 def random_row_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +106,7 @@ def _holdout(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
 
 def auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact AUC of total_distinct_month as a score on the holdout month."""
-    return metrics.exact_auc(_holdout(spark, data_dir, "auc"), "total_distinct_month")
+    return metrics.exact_auc(_snapshot_rows(spark, data_dir, [PLAN.holdout_month]), "total_distinct_month")
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +119,7 @@ RULE_MONTHS = 3
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and error on the holdout month of the rule total_distinct_month >= 3."""
-    rows = _holdout(spark, data_dir, "accuracy").withColumn(
+    rows = _snapshot_rows(spark, data_dir, [PLAN.holdout_month]).withColumn(
         "prediction", (F.col("total_distinct_month") >= RULE_MONTHS).cast("int")
     )
     return metrics.accuracy(rows, "prediction")
