@@ -138,16 +138,20 @@ def label_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_boosted_on_split(spark: SparkSession, data_dir: str, job: str):
     folder, training, holdout = _training_and_holdout(spark, data_dir, job)
+    return folder, *_boosted_on_split(training), holdout
+
+
+def _boosted_on_split(training: DataFrame):
+    """The boosted model fitted on the train side, with the train and test rows."""
     split = ml.with_customer_split(training)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    model = ml.fit_boosted(train)
-    return folder, model, train, test, holdout
+    return ml.fit_boosted(train), train, test
 
 
 def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted model fitted on the train side, scoring its own train rows."""
-    _, model, train, _, _ = _fit_boosted_on_split(spark, data_dir, "gbt_train")
+    model, train, _ = _boosted_on_split(_training(spark, data_dir, "gbt_train"))
     scored = model.transform(train)
     p1 = ml.probability_of_one()
     return scored.select(*ml.KEYS, "label", p1.alias("probability"), (p1 > 0.5).cast("double").alias("prediction"))
@@ -155,7 +159,7 @@ def gbt_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test side scored by the boosted model fitted on the train side."""
-    _, model, _, test, _ = _fit_boosted_on_split(spark, data_dir, "score_test")
+    model, _, test = _boosted_on_split(_training(spark, data_dir, "score_test"))
     scored = model.transform(test)
     return scored.select(
         *ml.KEYS, "label", F.col("rawPrediction").alias("raw_prediction"), "probability", "prediction"
@@ -205,8 +209,7 @@ def prediction_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFr
 
 def boosted_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted regression trees on the 0/1 label, thresholded at 0.5; test accuracy."""
-    _, training, _ = _training_and_holdout(spark, data_dir, "boosted_regression")
-    split = ml.with_customer_split(training)
+    split = _split_training(spark, data_dir, "boosted_regression")
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
     model = ml.fit_boosted_regression(train)
