@@ -230,6 +230,35 @@ def test_repeated_lines_equal_all_pairs(spark, texts, empty, monkeypatch, freque
     assert repeated_lines.without_repeated_lines(empty).count() == 0
 
 
+def test_lines_of_one_template_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "TOGETHER", 40)
+    largest = []
+
+    def watched(deal):
+        def dealt(*args):
+            found = deal(*args)
+            largest.append(found.groupBy("key").count().agg(F.max("count")).first()[0])
+            return found
+
+        return dealt
+
+    for name in ("inside_parts", "across_parts"):
+        monkeypatch.setattr(repeated_lines, name, watched(getattr(repeated_lines, name)))
+    draw = random.Random(12)
+    # Half of the lines differ in one word from the template, the others in enough words to be unlike it and each other.
+    template = sentence(draw, 16).split(" ")
+    lines = []
+    for i in range(600):
+        changed = draw.sample(range(2, 16), 1 if i % 2 else 4)
+        lines.append(" ".join(f"{w}{i}" if j in changed else w for j, w in enumerate(template)))
+    sets = [set(x.split(" ")) for x in lines]
+    expected = {i for i, a in enumerate(sets) if any(100 * len(a & b) >= 80 * len(a | b) for b in sets[:i])}
+    table = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    assert {r["doc_id"] for r in repeated_lines.repeated_lines(table).collect()} == expected
+    # Parts are dealt by a hash, so some are larger than others.
+    assert len(largest) == 3 and max(largest) < 4 * 40
+
+
 def test_personal_data_is_found_and_replaced(docs, texts, empty):
     rows = {r["doc_id"]: r for r in privacy.personal_spans(docs).withColumn("clean", privacy.sanitised(F.col("text"), F.col("spans"))).collect()}
     spans = [(s["kind"], texts[67][s["start"] : s["end"]]) for s in rows[67]["spans"]]

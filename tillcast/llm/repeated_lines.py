@@ -13,6 +13,11 @@ Lines are compared as sets of words, exactly, by a set-similarity join:
 4. Each line's most promising earlier line is verified first. Only lines for
    which it fails go through all their other candidates.
 
+Lines made from one template share all their keys, so a list can hold a large part
+of the corpus. Long lists are dealt in parts: lines are first compared inside
+their part, where most lines of a template find a match, and only lines without
+one are then compared with all parts, each pair of parts in a group of its own.
+
 A frequency table of fixed size gives the order of rarity. Any fixed order gives
 the same result, so words that share an entry cost time, not correctness.
 """
@@ -23,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.hashing import PrefixHashes, mixed, text_blocks, whole_groups, words
@@ -35,6 +40,9 @@ PERCENT = 80
 TABLE_BITS = 20
 FREQUENT = 200
 BATCH_ENTRIES = 200_000
+# Lines of a list that are compared with each other in one group.
+TOGETHER = 5000
+SLOT_BITS = 16
 # 64-bit words of the parity bitmap by which lines without a match so far are compared.
 PARITY_WORDS = 8
 
@@ -161,35 +169,101 @@ def first_of_each(table: pa.Table) -> pa.Table:
     return table.take(pa.array(np.sort(order[fresh])))
 
 
+def long_lists(entries: DataFrame) -> list[tuple[int, int]]:
+    """Ranges of key hashes with lists of more than ``TOGETHER`` lines: (slot, parts to deal them in)."""
+    counts = entries.groupBy(slot_of("key").alias("slot")).count().toArrow()
+    table = np.zeros(1 << SLOT_BITS, dtype=np.int64)
+    table[counts["slot"].to_numpy()] = counts["count"].to_numpy()
+    # Short lists fill all slots alike; what is above that comes from long ones.
+    parts = -(-(table - int(np.median(table))) // TOGETHER)
+    return [(int(slot), int(parts[slot])) for slot in np.flatnonzero(parts > 1)]
+
+
+def slot_of(key: str) -> Column:
+    return F.shiftrightunsigned(key, 64 - SLOT_BITS)
+
+
+def with_parts(entries: DataFrame, lists: list[tuple[int, int]], name: str) -> DataFrame:
+    """``entries`` with the number of parts of their list."""
+    if not lists:
+        return entries.withColumn(name, F.lit(1))
+    parts = entries.sparkSession.createDataFrame(lists, f"_slot long, {name} int")
+    found = entries.join(F.broadcast(parts), slot_of("key") == F.col("_slot"), "left").drop("_slot")
+    return found.withColumn(name, F.coalesce(name, F.lit(1)))
+
+
+def inside_parts(entries: DataFrame, lists: list[tuple[int, int]]) -> DataFrame:
+    """``entries`` with the parts of long lists as lists of their own."""
+    if not lists:
+        return entries
+    part = F.xxhash64("key", F.pmod("content", "parts"))
+    return with_parts(entries, lists, "parts").withColumn("key", F.when(F.col("parts") > 1, part).otherwise(F.col("key"))).drop("parts")
+
+
+def across_parts(entries: DataFrame, lists: list[tuple[int, int]], asking: list[tuple[int, int]]) -> DataFrame:
+    """``entries`` with a list for each part of the lines ``asked`` about and each part of all lines.
+
+    ``asked`` and ``listed`` tell as which of the two an entry is in the list.
+    """
+    if not lists:
+        return entries.withColumn("listed", F.lit(True))
+    dealt = with_parts(with_parts(entries, lists, "parts"), asking, "asking")
+    row, column = (F.pmod("content", n).cast("int") for n in ("asking", "parts"))
+    rows = F.transform(F.sequence(F.lit(0), F.col("asking") - 1), lambda i: F.struct(i.alias("row"), column.alias("column")))
+    columns = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: F.struct(row.alias("row"), i.alias("column")))
+    cells = F.when(F.col("asked"), F.array_union(rows, columns)).otherwise(rows)
+    group = F.xxhash64("key", "cell.row", "cell.column")
+    return (
+        dealt.withColumn("cell", F.explode(cells))
+        .withColumn("asked", F.col("asked") & (F.col("cell.row") == row))
+        .withColumn("listed", F.col("cell.column") == column)
+        .withColumn("key", F.when((F.col("parts") > 1) | (F.col("asking") > 1), group).otherwise(F.col("key")))
+        .drop("cell", "parts", "asking")
+    )
+
+
 def promising_pairs(every: bool) -> object:
     """A function over list entries sorted by key that gives pairs (later, earlier) worth verifying.
 
     Without ``every``, each line of a list gives its most promising earlier line
-    only, with the number of its candidates in the list.
+    only, with the number of its candidates in the list. If entries have the
+    columns ``asked`` and ``listed``, only pairs of an asked line and an earlier
+    listed one count.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in map(first_of_each, whole_groups(batches, "key", BATCH_ENTRIES)):
             key, size, place = (table[c].to_numpy().astype(np.int64) for c in ("key", "size", "place"))
-            parity = table["parity"].to_numpy().view(np.uint64)
+            content, parity = table["content"].to_numpy(), table["parity"].to_numpy().view(np.uint64)
             if every:
                 wide = table["wide"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
-            number = np.arange(len(key))
             best, choice, count = np.full(len(key), 255), np.full(len(key), -1), np.zeros(len(key), dtype=np.int64)
+
+            def chosen(a: np.ndarray, b: np.ndarray, content=content, count=count) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(content[a]), pa.array(content[b]), pa.array(count[a])], ["later", "earlier", "candidates"]
+                )
+
+            parted = "asked" in table.column_names
+            later = np.flatnonzero(table["asked"].to_numpy()) if parted else np.arange(len(key))
+            listed = table["listed"].to_numpy() if parted else np.ones(len(key), dtype=bool)
             found: list[tuple[np.ndarray, np.ndarray]] = []
-            later = number[1:]
-            step = 1
-            while len(later := later[(later >= step)]) and len(later := later[key[later] == key[later - step]]):
+            waiting, step = 0, 1
+            while len(later := later[later >= step]) and len(later := later[key[later] == key[later - step]]):
                 earlier = later - step
                 need = least_overlap(size[later], size[earlier])
                 left = np.minimum(size[later] - place[later], size[earlier] - place[earlier])
                 apart = np.bitwise_count(parity[later] ^ parity[earlier]).astype(np.int64)
                 most = size[later] + size[earlier] - 2 * need
-                good = (left >= need) & (apart <= most)
+                good = (left >= need) & (apart <= most) & listed[earlier]
                 a, b, apart, most = later[good], earlier[good], apart[good], most[good]
                 if every:
                     close = np.bitwise_count(wide[a] ^ wide[b]).sum(axis=1, dtype=np.int64) <= most
                     found.append((a[close], b[close]))
+                    waiting += len(found[-1][0])
+                    if waiting >= BATCH_ENTRIES:
+                        yield chosen(*map(np.concatenate, zip(*found, strict=True)))
+                        found, waiting = [], 0
                 else:
                     count[a] += 1
                     nearer = apart <= best[a]
@@ -197,11 +271,8 @@ def promising_pairs(every: bool) -> object:
                 step += 1
             if not every:
                 found = [(np.flatnonzero(choice >= 0), choice[choice >= 0])]
-            a, b = (np.concatenate([np.zeros(0, dtype=np.int64), *x]) for x in zip(*found, strict=True)) if found else (number[:0],) * 2
-            content = table["content"].to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(content[a]), pa.array(content[b]), pa.array(count[a])], ["later", "earlier", "candidates"]
-            )
+            if found:
+                yield chosen(*map(np.concatenate, zip(*found, strict=True)))
 
     return pairs
 
@@ -273,22 +344,26 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         ordered = table.repartition("key").sortWithinPartitions("key", "doc_id", "line")
         return ordered.mapInArrow(promising_pairs(every), pair)
 
-    likely = stored(candidates(entries, every=False), "line-candidates")
+    lists = long_lists(entries)
+    likely = stored(candidates(inside_parts(entries, lists), every=False), "line-candidates")
     near = stored(verified(likely.select("later", "earlier").distinct(), places, rows), "similar-lines")
-    # A line whose best candidates failed may still match another one.
-    unsure = (
-        likely.groupBy("later")
-        .agg(F.max("candidates").alias("most"), F.countDistinct("earlier").alias("tried"))
-        .where("most > 1")
-        .join(near, "later", "left_anti")
-    )
-    unsure = stored(unsure.select(F.col("later").alias("content")), "unsure-lines")
-    if not unsure.isEmpty():
-        keys = size_checked_join(entries, unsure, "content", "left_semi").select("key").distinct()
-        wider = lines.select(*listed, "wide", F.inline("entries"))
-        rest = candidates(size_checked_join(wider, keys, "key", "left_semi"), every=True)
-        rest = rest.join(unsure, F.col("later") == F.col("content"), "left_semi").select("later", "earlier").distinct()
-        near = near.union(verified(stored(rest, "line-candidates"), places, rows))
+    # A line whose best candidates failed may still match another one, and a line of a long list one in another part.
+    unsure = likely.groupBy("later").agg(F.max("candidates").alias("most")).where("most > 1").select("later")
+    if lists:
+        parted = with_parts(entries, lists, "parts").where("parts > 1")
+        unsure = unsure.union(parted.select(F.col("content").alias("later"))).distinct()
+    for every in (False, True) if lists else (True,):
+        unsure = stored(unsure.join(near, "later", "left_anti"), "unsure-lines")
+        if unsure.isEmpty():
+            break
+        asked = unsure.select(F.col("later").alias("content"), F.lit(True).alias("asked"))
+        asking = size_checked_join(entries, asked.select("content"), "content", "left_semi")
+        wider = lines.select(*listed, *["wide"] * every, F.inline("entries"))
+        wider = size_checked_join(wider, asking.select("key").distinct(), "key", "left_semi")
+        wider = size_checked_join(wider, asked, "content", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
+        rest = candidates(across_parts(wider, lists, long_lists(asking) if lists else []), every)
+        rest = stored(rest.select("later", "earlier").distinct(), "line-candidates")
+        near = near.union(verified(rest, places, rows))
     similar = near.select(F.col("later").alias("content")).distinct().withColumn("similar", F.lit(True))
     return (
         lines.select("doc_id", "line", "content")
