@@ -230,6 +230,20 @@ def test_repeated_lines_equal_all_pairs(spark, texts, empty, monkeypatch, freque
     assert repeated_lines.without_repeated_lines(empty).count() == 0
 
 
+def test_earlier_lines_stay_in_any_order_of_rows(spark):
+    draw = random.Random(14)
+    rows = []
+    for i in range(40):
+        words = sentence(draw, 12).split(" ")
+        near = " ".join([*words[:11], "other"])
+        # The set of words first read in document 200 + i has its first place in document i.
+        rows += [(200 + i, " ".join(words)), (100 + i, near), (i, " ".join(words))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in repeated_lines.repeated_lines(table).collect()} == {*range(100, 140), *range(200, 240)}
+    shuffled = spark.createDataFrame(draw.sample(rows, len(rows)), "doc_id long, text string").repartition(5)
+    assert {r["doc_id"] for r in repeated_lines.repeated_lines(shuffled).collect()} == {*range(100, 140), *range(200, 240)}
+
+
 def test_lines_of_one_template_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(repeated_lines, "TOGETHER", 40)
     largest = []

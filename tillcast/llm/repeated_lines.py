@@ -335,9 +335,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     lines = stored(rows.mapInArrow(describe_lines(shared), schema), "lines")
 
-    places = stored(lines.groupBy("content").agg(F.min(F.struct("doc_id", "line")).alias("first")), "first-lines")
-    listed = ("doc_id", "line", "size", "content", "parity")
-    entries = lines.select(*listed, F.inline("entries"))
+    place = F.struct("doc_id", "line")
+    places = stored(lines.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "first-lines")
+    # A partition lists a set where it reads it first, which need not be its first place.
+    moved = places.where("copies > 1").select("content", "first")
+    placed = size_checked_join(lines.where(F.size("entries") > 0), moved, "content", "left")
+    placed = placed.withColumn("first", F.coalesce("first", place))
+    listed = ("first.doc_id", "first.line", "size", "content", "parity")
+    entries = placed.select(*listed, F.inline("entries"))
     pair = "later long, earlier long, candidates long"
 
     def candidates(table: DataFrame, every: bool) -> DataFrame:
@@ -358,7 +363,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             break
         asked = unsure.select(F.col("later").alias("content"), F.lit(True).alias("asked"))
         asking = size_checked_join(entries, asked.select("content"), "content", "left_semi")
-        wider = lines.select(*listed, *["wide"] * every, F.inline("entries"))
+        wider = placed.select(*listed, *["wide"] * every, F.inline("entries"))
         wider = size_checked_join(wider, asking.select("key").distinct(), "key", "left_semi")
         wider = size_checked_join(wider, asked, "content", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
         rest = candidates(across_parts(wider, lists, long_lists(asking) if lists else []), every)
@@ -369,7 +374,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         lines.select("doc_id", "line", "content")
         .join(places, "content")
         .join(similar, "content", "left")
-        .where(F.col("similar") | (F.struct("doc_id", "line") != F.col("first")))
+        .where(F.col("similar") | (place != F.col("first")))
         .select("doc_id", "line")
     )
 
