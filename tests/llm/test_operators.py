@@ -212,13 +212,17 @@ def test_repeated_lines_equal_all_pairs(spark, texts, empty, monkeypatch, freque
             for _ in range(draw.randint(0, 1 + len(line) // 8)):
                 line[draw.randrange(len(line))] = sentence(draw, 1)
         own[i] = "\n".join(map(" ".join, lines))
+    # Long lines with few different words, and short ones.
+    few = ["ho ho ho ho ho ho", "ab cd ef gh ab", "ab cd ef gh ij", "漢字" * 10, "all rights reserved"]
+    own |= {i: "\n".join(draw.sample(few, 5)) for i in range(130, 134)}
     earlier: list[set[str]] = []
     expected = {}
     for i, text in sorted(own.items()):
         kept = []
         for line in (text or "").split("\n"):
-            words = set(WORD.findall(line))
-            long = len(words) >= repeated_lines.MIN_WORDS
+            every = WORD.findall(line)
+            words = set(every)
+            long = len(every) >= repeated_lines.MIN_WORDS or len("".join(every).encode()) >= repeated_lines.MIN_BYTES
             if not (long and any(100 * len(words & e) >= 80 * len(words | e) for e in earlier)):
                 kept.append(line)
             if long:

@@ -35,7 +35,9 @@ from tillcast.llm.hashing import PrefixHashes, mixed, text_blocks, whole_groups,
 from tillcast.llm.storage import stored
 from tillcast.operators.joins import size_checked_join
 
+# Lines below both are short: they are alike by chance.
 MIN_WORDS = 5
+MIN_BYTES = 40
 PERCENT = 80
 TABLE_BITS = 20
 FREQUENT = 200
@@ -51,20 +53,20 @@ class Lines:
     """Distinct words of the lines in a block of texts, sorted by line."""
 
     def __init__(self, block: np.ndarray, offsets: np.ndarray, rarity: np.ndarray | None = None):
-        """With ``rarity``, words come in its order inside a line; lines with few words are left out."""
+        """With ``rarity``, words come in its order inside a line; short lines are left out."""
         starts, ends = words(block, offsets)
         hashes = mixed(PrefixHashes(block).ranges(starts, ends) + (ends - starts).astype(np.uint64))
         breaks = np.union1d(offsets[:-1], np.flatnonzero(block == 10) + 1)
         line = np.searchsorted(breaks, starts, side="right") - 1
+        long = np.bincount(line, minlength=len(breaks)) >= MIN_WORDS
+        long |= np.bincount(line, ends - starts, minlength=len(breaks)) >= MIN_BYTES
+        line, hashes = line[long[line]], hashes[long[line]]
         order = np.lexsort((hashes, line))
         line, hashes = line[order], hashes[order]
         fresh = np.ones(len(line), dtype=bool)
         fresh[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
         line, hashes = line[fresh], hashes[fresh]
-        counts = np.bincount(line, minlength=len(breaks))
         self.frequency = np.zeros(0)
-        long = counts[line] >= MIN_WORDS
-        line, hashes = line[long], hashes[long]
         if rarity is not None:
             self.frequency = rarity[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
             order = np.lexsort((hashes, self.frequency, line))
@@ -101,7 +103,8 @@ def list_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.arange(len(owner)) - np.repeat(lines.first, lines.size)
     # A partner shares all but this many words.
     spare = size + -size * PERCENT // 100
-    entry = np.flatnonzero(place <= spare)
+    # Very small sets are similar to equal ones only, which need no list.
+    entry = np.flatnonzero((place <= spare) & (size * 100 >= (size + 1) * PERCENT))
     single = entry[lines.frequency[entry] <= FREQUENT]
     paired = entry[lines.frequency[entry] > FREQUENT]
     further = spare[paired] + 1 - place[paired]
@@ -113,7 +116,7 @@ def list_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def describe_lines(rarity) -> object:
-    """A function over batches of (doc_id, text) that describes every line with enough words."""
+    """A function over batches of (doc_id, text) that describes every line that is not short."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A set of words is listed once in a partition, however often it occurs there.
@@ -318,8 +321,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     A line goes if an earlier line, by doc_id and place, has a Jaccard
     similarity of at least ``PERCENT`` % to it as a set of words. Lines with
-    fewer than ``MIN_WORDS`` different words are never removed: such short lines
-    are alike by chance. Null and empty texts have no lines with words.
+    fewer than ``MIN_WORDS`` words and ``MIN_BYTES`` bytes in them are never
+    removed: such short lines are alike by chance. Null and empty texts have no
+    lines with words.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
     counts = rows.mapInArrow(count_words, "slot long, lines long").groupBy("slot").agg(F.sum("lines").alias("lines"))
