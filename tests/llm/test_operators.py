@@ -300,6 +300,19 @@ def test_terms_that_stand_by_one_value_are_marked(spark):
     assert all({s["value"] for s in r["spans"]} == {"zebulon", "zeb@mail.example.org"} for r in found)
 
 
+def test_revealing_terms_are_marked_wherever_they_stand(spark):
+    draw = random.Random(15)
+    # Names and addresses are made up for the test.
+    rows = [(i, f"Zebulon's note: {sentence(draw, 40)} and write to zeb@mail.example.org today") for i in range(5)]
+    rows += [(5, f"{sentence(draw, 9)} then (Zebulon) left, and zebulon came back")]
+    rows += [(i, f"{sentence(draw, 20)} and then write today, note to mail left came back") for i in range(6, 400)]
+    table = privacy.personal_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {r["doc_id"]: r for r in table.withColumn("clean", privacy.sanitised(F.col("text"), F.col("spans"))).collect()}
+    assert all("ebulon" not in r["clean"] for r in found.values())
+    assert [s["value"] for s in found[5]["spans"]] == ["zebulon", "zebulon"]
+    assert not any(r["spans"] for i, r in found.items() if i > 5)
+
+
 def test_linked_vectors_equal_all_pairs(spark):
     draw = np.random.default_rng(1)
     centres = draw.standard_normal((12, 32))

@@ -1,12 +1,12 @@
 """Find personal data, and the terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Removing only these can leave words beside them that point to the same person
-or account. How strongly a term reveals a protected value is estimated from the
-whole corpus: the share of the documents with the term in which it stands beside
-the value, and the information this gives over the value's own frequency. Terms
-above both thresholds are marked too, and ``sanitised`` texts replace values by
-their kind and leave such terms out.
+Removing only these can leave words that point to the same person or account.
+How strongly a term reveals a protected value is estimated from the whole corpus:
+the share of the documents with the term that have the value too, and the
+information this gives over the value's own frequency. Terms above both
+thresholds are marked wherever they stand, also in documents without the value,
+and ``sanitised`` texts replace values by their kind and leave such terms out.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD = r"[\p{L}\p{N}][\p{L}\p{N}\p{M}'_-]{2,}+"
-BESIDE = 60
+PART = r"[\p{L}\p{N}\p{M}]"
 
 
 def digits(value: Column) -> Column:
@@ -51,7 +51,7 @@ CHECKS: dict[str, tuple[str, Callable[[Column], Column]]] = {
 }
 
 
-def matches(text: Column, pattern: str, kind: str) -> Column:
+def matches(text: Column, pattern: Column, kind: str) -> Column:
     """All matches of ``pattern`` from left to right, as structs of start, rank of the kind, kind, end and value."""
 
     def placed(values: Column) -> Column:
@@ -74,7 +74,7 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
         start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
         return F.when(F.size(values) > 0, F.aggregate(lengths, start, add, lambda state: state["found"])).otherwise(empty)
 
-    return named(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    return named(F.regexp_extract_all(text, pattern, F.lit(0)), placed)
 
 
 def with_personal_data(docs: DataFrame) -> DataFrame:
@@ -83,60 +83,67 @@ def with_personal_data(docs: DataFrame) -> DataFrame:
 
     def checked(kind: str) -> Column:
         pattern, check = CHECKS[kind]
-        return F.filter(matches(text, pattern, kind), lambda m: check(m["value"]))
+        return F.filter(matches(text, F.lit(pattern), kind), lambda m: check(m["value"]))
 
     return docs.withColumn("found", F.sort_array(F.concat(*map(checked, CHECKS))))
 
 
-def terms_beside(found: DataFrame) -> DataFrame:
-    """Words up to ``BESIDE`` characters before and after each value: one row for each word and value."""
-    values = found.select("row", "text", F.explode("found").alias("near"))
-    before = F.greatest(F.lit(0), F.col("near.start") - BESIDE)
-    sides = F.array(
-        F.struct(before.alias("at"), F.expr(f"substring(text, greatest(0, near.start - {BESIDE}) + 1, near.start - greatest(0, near.start - {BESIDE}))").alias("part")),
-        F.struct(F.col("near.end").alias("at"), F.expr(f"substring(text, near.end + 1, {BESIDE})").alias("part")),
-    )
-    # Words cut off by the window's edge are left out.
-    words = (
-        values.withColumn("side", F.explode(sides))
-        .select("row", F.col("near.value").alias("value"), "side.at", F.col("side.part").alias("part"))
-        .withColumn("word", F.explode(matches(F.col("part"), rf"(?<=\s){WORD}(?=[\s\p{{P}}])", "term")))
-    )
-    return words.select(
-        "row",
-        "value",
-        F.lower("word.value").alias("term"),
-        (F.col("at") + F.col("word.start")).alias("start"),
-        (F.col("at") + F.col("word.end")).alias("end"),
-    )
+def terms_in(text: Column) -> Column:
+    """The different words of ``text``, and the parts of those with hyphens and the like."""
 
+    def with_parts(words: Column) -> Column:
+        joined = F.filter(words, lambda w: w.rlike("['_-]"))
+        parts = F.flatten(F.transform(joined, lambda w: F.split(w, "['_-]+")))
+        return F.array_distinct(F.concat(words, F.filter(parts, lambda w: F.length(w) > 2)))
 
-def revealing_terms(beside: DataFrame, docs: DataFrame, support: int, share: float, bits: float) -> DataFrame:
-    """Pairs (term, value) in which the term gives the value away.
+    return named(F.array_distinct(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), with_parts)
 
-    The term stands beside the value in at least ``support`` documents and in at
-    least ``share`` of all documents that have the term, and knowing it tells at
-    least ``bits`` bits about the value.
+
+def revealing_terms(found: DataFrame, docs: DataFrame, support: int, share: float, bits: float) -> DataFrame:
+    """Terms that give a value away.
+
+    Such a term and the value are together in at least ``support`` documents and
+    in at least ``share`` of all documents that have the term, and knowing the
+    term tells at least ``bits`` bits about the value.
     """
-    together = beside.select("row", "term", "value").distinct()
-    pairs = together.groupBy("term", "value").agg(F.count("*").alias("together")).where(F.col("together") >= support)
-    pairs = stored(pairs, "terms-beside-values")
-    if pairs.isEmpty():
-        return pairs.select("term", "value")
-    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))
-    used = docs.select(F.explode(F.array_distinct(words)).alias("term"))
-    totals = size_checked_join(used, pairs.select("term").distinct(), "term", "left_semi").groupBy("term").count()
-    owners = together.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("owners"))
-    everything = docs.count()
+    values = found.select("row", F.explode(F.array_distinct("found.value")).alias("value"))
+    owners = values.groupBy("value").agg(F.count("*").alias("owners")).where(F.col("owners") >= support)
+    values = stored(values.join(owners, "value"), "repeated-values")
+    if values.isEmpty():
+        return values.select(F.col("value").alias("term"))
+    # Words inside the values themselves do not count.
+    rest = sanitised(F.col("text"), F.transform("found", lambda m: m.withField("kind", F.lit("term"))))
+    near = found.join(values.select("row").distinct(), "row", "left_semi")
+    near = stored(near.select("row", F.explode(terms_in(F.lower(rest))).alias("term")), "terms-near-values")
+    known = near.groupBy("term").count().where(F.col("count") >= support).select("term")
+    used = docs.select(F.explode(terms_in(F.lower("text"))).alias("term"))
+    totals = stored(size_checked_join(used, known, "term", "left_semi").groupBy("term").count(), "term-counts")
+    # A term in too many documents for the value's own number cannot reach the share.
+    most = values.agg(F.max("owners")).first()[0]
+    rare = totals.where(F.col("count") * share <= most)
+    together = size_checked_join(near, rare, "term", "inner").join(values, "row").where(F.col("count") * share <= F.col("owners"))
+    pairs = together.groupBy("term", "value", "count", "owners").agg(F.count("*").alias("together"))
     given = F.col("together") / F.greatest("together", "count")
     return (
-        pairs.join(totals, "term")
-        .join(owners, "value")
-        .where((given >= share) & (F.log2(given * everything / F.col("owners")) >= bits))
-        .select("term", "value")
+        pairs.where((F.col("together") >= support) & (given >= share))
+        .where(F.log2(given * docs.count() / F.col("owners")) >= bits)
+        .select("term")
+        .distinct()
     )
 
 
+def term_places(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """All places of ``terms`` in the texts of ``rows``: (row, terms), for texts that have any."""
+    words = rows.select("row", F.explode(terms_in(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+    own = size_checked_join(words, terms, "term", "left_semi").groupBy("row").agg(F.collect_set("word").alias("words"))
+    # Words have no characters with a meaning in patterns. Longer ones come before their own beginnings.
+    either = F.array_join(F.sort_array("words", asc=False), "|")
+    pattern = F.concat(F.lit(f"(?<!{PART})(?:"), either, F.lit(f")(?!{PART})"))
+    texts = size_checked_join(rows.select("row", "text"), own.withColumn("pattern", pattern), "row", "inner")
+    lower = F.transform(matches(F.col("text"), F.col("pattern"), "term"), lambda m: m.withField("value", F.lower(m["value"])))
+    return texts.dropDuplicates(["row"]).select("row", lower.alias("terms"))
+
+
 def personal_spans(docs: DataFrame, support: int = 3, share: float = 0.5, bits: float = 4.0) -> DataFrame:
     """``docs`` with ``spans``: personal data and revealing terms by place, then kind.
 
@@ -148,27 +155,17 @@ def personal_spans(docs: DataFrame, support: int = 3, share: float = 0.5, bits:
     found = stored(
         with_personal_data(rows.select("row", "text")).where(F.size("found") > 0).dropDuplicates(["row"]), "personal-data"
     )
-    beside = stored(terms_beside(found), "words-beside-values")
-    revealing = revealing_terms(beside, docs.select("text"), support, share, bits)
-    terms = (
-        beside.join(revealing, ["term", "value"])
-        .groupBy("row")
-        .agg(
-            F.collect_set(
-                F.struct(
-                    "start",
-                    F.lit(KINDS.index("term")).alias("rank"),
-                    F.lit("term").alias("kind"),
-                    "end",
-                    F.col("term").alias("value"),
-                )
-            ).alias("terms")
-        )
-    )
+    revealing = stored(revealing_terms(found, docs.select("text"), support, share, bits), "revealing-terms")
     none = F.array().cast(found.schema["found"].dataType)
-    spans = found.join(terms, "row", "left").select(
-        "row", F.sort_array(F.concat("found", F.coalesce("terms", none))).alias("spans")
-    )
+    spans = found.select("row", F.col("found").alias("spans"))
+    if not revealing.isEmpty():
+        terms = stored(term_places(rows, revealing), "term-places")
+        values = F.coalesce("spans", none)
+        outside = F.filter(
+            F.coalesce("terms", none),
+            lambda t: ~F.exists(values, lambda v: (v["start"] < t["end"]) & (t["start"] < v["end"])),
+        )
+        spans = spans.join(terms, "row", "full").select("row", F.sort_array(F.concat(values, outside)).alias("spans"))
     return (
         rows.join(spans, "row", "left").withColumn("spans", F.coalesce("spans", none)).select(*docs.drop("spans").columns, "spans")
     )
