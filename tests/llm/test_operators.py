@@ -329,6 +329,19 @@ def test_linked_vectors_equal_all_pairs(spark):
     assert {r["id"]: (r["n_links"], r["component_id"]) for r in found} == expected
 
 
+@pytest.mark.parametrize("points", [3, 4])
+def test_pairs_at_the_threshold_are_found_in_cells_of_large_tables(spark, monkeypatch, points):
+    monkeypatch.setattr(vectors, "lattice_points", lambda count: points)
+    draw = np.random.default_rng(16)
+    one, side = np.linalg.qr(draw.standard_normal((600, 32, 2)))[0].transpose(2, 0, 1)
+    unit = np.concatenate([one, 0.9501 * one + np.sqrt(1 - 0.9501**2) * side])
+    expected = {(int(a), int(b)) for a, b in np.argwhere(np.triu(unit @ unit.T >= 0.95, 1))}
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(unit)], "id long, vector array<double>")
+    found = {(r["a"], r["b"]) for r in vectors.vector_links(table).collect()}
+    assert len(expected) >= 600 and found <= expected
+    assert len(expected - found) <= 3
+
+
 def one_edit_apart(a: str, b: str) -> bool:
     letters = "abcdefghijklmnopqrstuvwxyz"
     cuts = [(a[:i], a[i:]) for i in range(len(a) + 1)]

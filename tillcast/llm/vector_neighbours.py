@@ -22,7 +22,8 @@ from tillcast.llm.components import components
 from tillcast.llm.hashing import mixed
 from tillcast.llm.storage import stored
 
-TABLES = 10
+# Share of the pairs exactly at the threshold that may be missed.
+MISSED = 1 / 2000
 PROBES = 6
 CELL = 0.55
 
@@ -83,6 +84,29 @@ def cells(vectors: np.ndarray, table: int, blocks: int, probes: int = PROBES, se
     return mixed(np.concatenate([own[:, None], own[:, None] + chosen], axis=1) + np.uint64(table))
 
 
+def lattice_points(count: int) -> int:
+    """How many lattice points name a cell, so that cells of ``count`` vectors stay small."""
+    return max(2, int(np.ceil(np.log(max(2, count)) / np.log(240) - 0.2)))
+
+
+def tables_needed(blocks: int, cosine: float) -> int:
+    """Tables that together miss at most ``MISSED`` of the pairs with this ``cosine``.
+
+    The chance that one table finds a pair depends on nothing but the cosine and
+    the number of lattice points, so it is measured on random pairs.
+    """
+    draw = np.random.default_rng(5)
+    one, side = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in draw.standard_normal((2, 2000, 64)))
+    side -= (side * one).sum(axis=1, keepdims=True) * one
+    other = cosine * one + np.sqrt(max(0.0, 1 - cosine**2)) * side / np.linalg.norm(side, axis=1, keepdims=True)
+    found = []
+    for table in range(10):
+        a, b = cells(one, table, blocks), cells(other, table, blocks)
+        found.append((a == b[:, :1]).any(axis=1) | (b == a[:, :1]).any(axis=1))
+    share = np.clip(np.mean(found), 1 / np.size(found), 1 - MISSED)
+    return int(np.ceil(np.log(MISSED) / np.log(1 - share)))
+
+
 def unit_vectors(lists: pa.Array) -> np.ndarray:
     """The lists, which hold equally many finite numbers that are not all 0, as rows of length 1."""
     table = lists.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
@@ -91,16 +115,16 @@ def unit_vectors(lists: pa.Array) -> np.ndarray:
     return table / np.linalg.norm(table, axis=1, keepdims=True)
 
 
-def vector_links(vectors: DataFrame, cosine: float = 0.95, tables: int = TABLES) -> DataFrame:
+def vector_links(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     """Pairs (a, b), a < b, of ``vectors`` (id, vector) whose cosine is at least ``cosine``.
 
-    Vectors must be comparable (see ``comparable``). At a cosine of exactly 0.95
-    a table finds more than half of all pairs, so ten miss about one in two
-    thousand. A cell is named by more lattice points when there are more
-    vectors, which keeps cells small at any size.
+    Vectors must be comparable (see ``comparable``). A cell is named by more
+    lattice points when there are more vectors, which keeps cells small at any
+    size. A table then finds fewer pairs, so there are more tables: pairs exactly
+    at the threshold are missed about once in two thousand, closer ones less.
     """
-    count = vectors.count()
-    blocks = max(2, int(np.ceil(np.log(max(2, count)) / np.log(240) - 0.2)))
+    blocks = lattice_points(vectors.count())
+    tables = tables_needed(blocks, cosine)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
