@@ -2,7 +2,7 @@
 
 Every operator takes DataFrames and returns DataFrames (or writes files below a
 folder the caller names); ``jobs`` holds the ready-made queries over a folder of
-Parquet tables (``documents``, ``labels``, ``embeddings``).
+Parquet tables (``documents``, ``labels``, ``embeddings``, ``pages``, ``benchmark``).
 
 * ``toxicity``          - learned lexicon, spelling-tolerant matching, context scores
 * ``repeated_passages`` - passages of many bytes that occur more than once
@@ -14,4 +14,7 @@ Parquet tables (``documents``, ``labels``, ``embeddings``).
 * ``repeated_lines``    - lines that nearly repeat an earlier line
 * ``quality_rules``     - quality measures and learned rule lists
 * ``vector_neighbours`` - near-duplicate embeddings
+* ``centroid_clusters`` - clusters of embeddings, in exact integer arithmetic
+* ``archives``          - web pages in WARC archives, with an index of their history
+* ``resampling``        - documents drawn by their likeness to a target collection
 """

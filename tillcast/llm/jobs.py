@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm import bpe, mixing, near_duplicates, privacy, quality_rules, sharding, vector_neighbours
+from tillcast.llm.archives import archived_pages
+from tillcast.llm.centroid_clusters import clustered_vectors
 from tillcast.llm.repeated_lines import without_repeated_lines
 from tillcast.llm.repeated_passages import without_repeated_passages
+from tillcast.llm.resampling import resampled
 from tillcast.llm.storage import read_table
 from tillcast.llm.toxicity import toxicity
 
@@ -125,3 +128,33 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that nearly repeat an earlier line: how many every document loses, and the text that is left."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeated_lines(docs).select("doc_id", "n_removed_lines", "text")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding with 64 finite components, its distance, and a checksum of the centroid."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return clustered_vectors(vectors).select(
+        F.col("id").alias("vec_id"),
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256"),
+    )
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from its archive, in the order of the capture history.
+
+    The table has no capture times; ids count up as pages are fetched, so they stand for seconds.
+    """
+    pages = read_table(spark, data_dir, "pages").withColumn("captured_at", F.timestamp_seconds("page_id"))
+    return archived_pages(pages).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at"
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likeness of every document to the benchmark texts, and the rank of those drawn for it."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return resampled(docs, target).select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
