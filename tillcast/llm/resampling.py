@@ -32,6 +32,8 @@ from tillcast.operators.ranking import global_position
 
 BUCKETS = 10_000
 FREQUENT_WORDS = 8192
+# A word that makes up one in this many of all words does so in one block of texts at least.
+RAREST = 20_000
 # Pairs of this many most frequent words have their checksums in a table of four bytes each.
 PAIRED_WORDS = 512
 
@@ -146,12 +148,18 @@ def features(found: pa.Array, firsts: np.ndarray, vocabulary: Vocabulary) -> lis
 
 
 def frequent_words(docs: DataFrame) -> list[bytes]:
-    """The most frequent words of all texts, at most ``FREQUENT_WORDS``."""
+    """The most frequent words of all texts, at most ``FREQUENT_WORDS``.
+
+    Blocks of texts report only words that are frequent in them, so what is
+    gathered hardly grows with the corpus.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, offsets, block in text_blocks(batch, 0):
-                counted = block_words(block, offsets)[0].value_counts()
+                found = block_words(block, offsets)[0]
+                counted = found.value_counts()
+                counted = counted.filter(pc.greater_equal(pc.multiply(counted.field("counts"), RAREST), len(found)))
                 yield pa.record_batch([counted.field("values").cast(pa.binary()), counted.field("counts")], ["word", "n"])
 
     counts = docs.select("text").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
