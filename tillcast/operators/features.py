@@ -217,7 +217,7 @@ def history_as_of(
     )
 
 
-def _feature_columns(h: DataFrame) -> list[Column]:
+def feature_columns(h: DataFrame) -> list[Column]:
     days = F.col("p_days")
     delay = F.when(days > 0, F.datediff("p_last_day", "p_first_day") / days)
     return [
@@ -249,7 +249,7 @@ def snapshots_from_months(months: DataFrame, targets: Iterable[str]) -> DataFram
     return h.select(
         F.date_format("target", "yyyy-MM").alias("target_month"),
         "customer_id",
-        *_feature_columns(h),
+        *feature_columns(h),
         F.col("bought").cast("int").alias("label"),
     )
 
@@ -262,7 +262,7 @@ def customer_profile(lines: DataFrame, month: str, rules: LineRules = DEFAULT_RU
     """The twelve features as of ``month`` for customers with purchase history."""
     months = customer_months(lines, until_month=month, rules=rules)
     h = history_as_of(months, [month], "purchase")
-    return h.select("customer_id", *_feature_columns(h))
+    return h.select("customer_id", *feature_columns(h))
 
 
 def labelled_features(lines: DataFrame, month: str, buyer: bool = True, rules: LineRules = DEFAULT_RULES) -> DataFrame:

@@ -30,6 +30,27 @@ def range_buckets(df: DataFrame, value_col: str, buckets: int = 256, out: str =
     return bucketed.drop(tmp).withColumn(out, F.col(out).cast("int"))
 
 
+def running_sums(df: DataFrame, group: str, value: str, sums: tuple[str, ...]) -> DataFrame:
+    """Add ``<column>_below`` for each of ``sums``: its sum over the rows of ``group`` up to ``value``.
+
+    (group, value) pairs must be distinct. Rows are range-partitioned and sorted
+    as in :func:`global_position`; sums of earlier partitions come from a table
+    with one row per partition and group in it.
+    """
+    ordered = checkpointed(checkpointed(df).orderBy(group, value).withColumn("_part", F.spark_partition_id()))
+    up_to = Window.partitionBy("_part", group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ordered.groupBy(group, "_part").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        group, "_part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}") for c in sums]
+    )
+    inside = ordered.select("*", *[F.sum(c).over(up_to).alias(f"{c}_below") for c in sums])
+    return (
+        inside.join(F.broadcast(offsets), [group, "_part"])
+        .withColumns({f"{c}_below": F.col(f"{c}_below") + F.col(f"_{c}") for c in sums})
+        .drop("_part", *[f"_{c}" for c in sums])
+    )
+
+
 ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.functions.months import month_range
 from tillcast.operators import features as ops
+from tillcast.operators import recent
 from tillcast.operators.ranking import global_position
 from tillcast.settings import DEFAULT_PLAN
 from tillcast.sources.tables import checkpointed, read_invoice_lines
@@ -78,6 +80,20 @@ def rfm_segments(spark: SparkSession, data_dir: str, month: str = HOLDOUT) -> Da
     return segments(read_invoice_lines(spark, data_dir), month)
 
 
+RECENT_MONTHS = month_range("2011-05", "2011-11")
+
+
+def recent_activity_features(spark: SparkSession, data_dir: str, months=RECENT_MONTHS) -> DataFrame:
+    """Purchases of each customer in the 1, 3 and 12 months before every target month."""
+    return recent.recent_activity(read_invoice_lines(spark, data_dir), months)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference of each model feature between the training months and the holdout month."""
+    snaps = ops.snapshots(read_invoice_lines(spark, data_dir), [*TRAINING, HOLDOUT])
+    return recent.feature_drift(snaps, F.col("target_month") == HOLDOUT)
+
+
 # Reference SQL, written the long way: per target month, the history join,
 # one aggregate per cohort side and a left join, sharing no shortcut with the
 # one-pass engine.
@@ -217,3 +233,36 @@ s AS (
 SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_segment
 FROM s
 """
+
+_RECENT = ", ".join(
+    f"{{value}} FILTER (WHERE invoice_date >= start - INTERVAL {n} MONTH) AS {{name}}_{n}m" for n in recent.SPANS
+)
+RECENT_ACTIVITY_FEATURES_SQL = f"""
+WITH t AS (SELECT target_month, CAST(target_month || '-01' AS TIMESTAMP) AS start FROM ({_months_sql(RECENT_MONTHS)})),
+l AS (SELECT *, CAST(quantity AS DECIMAL(20,0)) * price AS spend FROM invoice_lines WHERE customer_id IS NOT NULL),
+p AS (
+  SELECT target_month, customer_id, date_diff('day', max(CAST(invoice_date AS DATE)), CAST(start AS DATE)) AS days_since_last_purchase,
+    {_RECENT.format(value="sum(spend)", name="spend")},
+    {_RECENT.format(value="count(DISTINCT CAST(invoice_date AS DATE))", name="buying_days")}
+  FROM t JOIN l ON invoice_date < start WHERE NOT coalesce(starts_with(invoice, 'C'), false) GROUP BY target_month, customer_id, start),
+b AS (SELECT DISTINCT strftime(invoice_date, '%Y-%m') AS target_month, customer_id, 1 AS label FROM l)
+SELECT target_month, customer_id, days_since_last_purchase,
+  {", ".join(f"CAST(coalesce(spend_{n}m, 0) AS DOUBLE) AS spend_{n}m" for n in recent.SPANS)},
+  {", ".join(f"buying_days_{n}m" for n in recent.SPANS)}, coalesce(label, 0) AS label
+FROM p LEFT JOIN b USING (target_month, customer_id)
+"""
+
+_EACH_FEATURE = " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST({c} AS DOUBLE) AS v, role = 'holdout' AS held FROM s" for c in ops.FEATURE_COLUMNS
+)
+FEATURE_DRIFT_SQL = f"""
+WITH s AS ({PROPENSITY_SNAPSHOTS_SQL}),
+f AS ({_EACH_FEATURE}),
+n AS (SELECT feature, count(*) FILTER (WHERE NOT held) AS a, count(*) FILTER (WHERE held) AS b,
+        avg(v) FILTER (WHERE NOT held) AS ma, avg(v) FILTER (WHERE held) AS mb FROM f GROUP BY feature),
+c AS (SELECT feature, count(*) FILTER (WHERE NOT held) OVER w AS ca, count(*) FILTER (WHERE held) OVER w AS cb
+      FROM f WINDOW w AS (PARTITION BY feature ORDER BY v))
+SELECT feature, any_value(a) AS train_rows, any_value(b) AS holdout_rows, any_value(ma) AS train_mean, any_value(mb) AS holdout_mean,
+  max(abs(ca / nullif(a, 0) - cb / nullif(b, 0))) AS distance
+FROM c JOIN n USING (feature) GROUP BY feature
+"""
