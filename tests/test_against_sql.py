@@ -8,7 +8,16 @@ import math
 import duckdb
 import pytest
 
-from tillcast.plans import cohort_jobs, export_jobs, line_jobs, model_jobs, snapshot_jobs, snapshot_table
+from tillcast.plans import (
+    cohort_jobs,
+    export_jobs,
+    line_jobs,
+    model_jobs,
+    refresh_jobs,
+    sales_jobs,
+    snapshot_jobs,
+    snapshot_table,
+)
 
 CASES = [
     (line_jobs.rename_column, line_jobs.RENAME_COLUMN_SQL),
@@ -52,6 +61,11 @@ CASES = [
     (export_jobs.export_quarantine, export_jobs.EXPORT_QUARANTINE_SQL),
     (export_jobs.manifest_reconciliation, export_jobs.MANIFEST_RECONCILIATION_SQL),
     (export_jobs.invoice_upsert, export_jobs.INVOICE_UPSERT_SQL),
+    (snapshot_jobs.recent_activity_features, snapshot_jobs.RECENT_ACTIVITY_FEATURES_SQL),
+    (snapshot_jobs.feature_drift, snapshot_jobs.FEATURE_DRIFT_SQL),
+    (sales_jobs.monthly_sales_report, sales_jobs.MONTHLY_SALES_REPORT_SQL),
+    (sales_jobs.cancellation_match, sales_jobs.CANCELLATION_MATCH_SQL),
+    (refresh_jobs.snapshot_refresh_job, refresh_jobs.SNAPSHOT_REFRESH_SQL),
 ]
 MODEL_SQL = model_jobs.reference_sql()
 CASES += [(getattr(model_jobs, name), sql) for name, sql in MODEL_SQL.items()]
@@ -105,6 +119,10 @@ ODD_CASES = [
     (export_jobs.export_quarantine, export_jobs.EXPORT_QUARANTINE_SQL),
     (export_jobs.invoice_upsert, export_jobs.INVOICE_UPSERT_SQL),
     (export_jobs.manifest_reconciliation, export_jobs.MANIFEST_RECONCILIATION_SQL),
+    (snapshot_jobs.recent_activity_features, snapshot_jobs.RECENT_ACTIVITY_FEATURES_SQL),
+    (snapshot_jobs.feature_drift, snapshot_jobs.FEATURE_DRIFT_SQL),
+    (sales_jobs.monthly_sales_report, sales_jobs.MONTHLY_SALES_REPORT_SQL),
+    (sales_jobs.cancellation_match, sales_jobs.CANCELLATION_MATCH_SQL),
 ]
 
 

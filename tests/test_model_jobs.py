@@ -81,3 +81,49 @@ def test_random_row_split_is_repeatable(spark, medium_dir):
     assert first == second
     share = sum(v == "train" for v in first.values()) / len(first)
     assert 0.6 < share < 0.8
+
+
+@pytest.fixture(scope="module")
+def snapshot_labels(spark, medium_dir):
+    """Labels of the training and holdout rows, by target month and customer."""
+    from tillcast.plans import snapshot_jobs
+
+    rows = snapshot_jobs.training_set(spark, medium_dir).unionByName(snapshot_jobs.month_snapshot(spark, medium_dir))
+    return {(r["target_month"], r["customer_id"]): r["label"] for r in rows.collect()}
+
+
+def test_scored_rows_are_the_sides_of_the_split(spark, medium_dir, snapshot_labels):
+    """The boosted model scores each side of the customer split, and the holdout month, once and whole."""
+    split = {(r["target_month"], r["customer_id"]): r["split"] for r in model_jobs.train_test_split(spark, medium_dir).collect()}
+    holdout = {k for k in snapshot_labels if k not in split}
+    sides = {
+        model_jobs.gbt_train: {k for k, side in split.items() if side == "train"},
+        model_jobs.score_test: {k for k, side in split.items() if side == "test"},
+        model_jobs.score_holdout_month: holdout,
+    }
+    assert {k[0] for k in holdout} == {"2011-11"}
+    for job, keys in sides.items():
+        rows = job(spark, medium_dir).collect()
+        assert len(rows) == len(keys)
+        assert {(r["target_month"], r["customer_id"]): r["label"] for r in rows} == {k: snapshot_labels[k] for k in keys}
+        for r in rows:
+            p = r["probability"]
+            if job is model_jobs.score_test:
+                raw, p = r["raw_prediction"], p[1]
+                assert raw[0] == -raw[1] and r["probability"][0] + p == pytest.approx(1)
+                assert (raw[1] > 0) == (p > 0.5)
+            assert 0 <= p <= 1 and r["prediction"] == (p > 0.5)
+
+
+def test_job_figures_equal_those_of_the_scored_rows(spark, medium_dir):
+    report = {r["model"]: r for r in model_jobs.propensity_report(spark, medium_dir).collect()}
+    assert set(report) == {"boosted_trees", "random_forest"}
+    scored = model_jobs.score_holdout_month(spark, medium_dir)
+    assert report["boosted_trees"]["holdout_auc"] == pytest.approx(metrics.exact_auc(scored, "probability").first()["auc"])
+    assert report["boosted_trees"]["holdout_error"] == pytest.approx(metrics.accuracy(scored, "prediction").first()["test_error"])
+    forest = model_jobs.forest_train(spark, medium_dir)
+    job = model_jobs.forest_propensity_job(spark, medium_dir).first()
+    error = metrics.accuracy(forest, "predicted_label").first()["test_error"]
+    assert report["random_forest"]["test_error"] == pytest.approx(error)
+    assert (job["test_error"], job["test_accuracy"], job["test_rows"]) == (pytest.approx(error), pytest.approx(1 - error), forest.count())
+    assert job["holdout_error"] == pytest.approx(report["random_forest"]["holdout_error"])

@@ -20,6 +20,8 @@ trees on every run with the same settings.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
@@ -35,8 +37,8 @@ from tillcast.settings import DEFAULT_PLAN, FEATURE_COLUMNS, PropensityPlan
 KEYS = ("target_month", "customer_id")
 
 
-def assembler(output: str = "features") -> VectorAssembler:
-    return VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol=output, handleInvalid="error")
+def assembler(output: str = "features", columns: Sequence[str] = FEATURE_COLUMNS) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(columns), outputCol=output, handleInvalid="error")
 
 
 def feature_vectors(snapshots: DataFrame) -> DataFrame:
@@ -105,10 +107,10 @@ def category_model(scaled_train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN)
     ).fit(scaled_train)
 
 
-def boosted_pipeline(plan: PropensityPlan = DEFAULT_PLAN) -> Pipeline:
+def boosted_pipeline(plan: PropensityPlan = DEFAULT_PLAN, columns: Sequence[str] = FEATURE_COLUMNS) -> Pipeline:
     return Pipeline(
         stages=[
-            assembler(),
+            assembler(columns=columns),
             MinMaxScaler(inputCol="features", outputCol="scaled"),
             VectorIndexer(inputCol="scaled", outputCol="indexed", maxCategories=plan.max_categories, handleInvalid="keep"),
             label_indexer(),
@@ -136,8 +138,10 @@ def _fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
         laid_out.unpersist()
 
 
-def fit_boosted(train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN) -> PipelineModel:
-    return _fit(boosted_pipeline(plan), train)
+def fit_boosted(
+    train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN, columns: Sequence[str] = FEATURE_COLUMNS
+) -> PipelineModel:
+    return _fit(boosted_pipeline(plan, columns), train)
 
 
 def fit_forest(train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN) -> PipelineModel:

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillcast.functions.months import add_months
+from tillcast.operators import features, metrics
 from tillcast.operators import modeling as ml
 from tillcast.operators.ranking import global_position
-from tillcast.plans.model_jobs import written_snapshots
+from tillcast.operators.recent import RECENT_COLUMNS, recent_activity
+from tillcast.plans.model_jobs import score_holdout_month, written_snapshots
+from tillcast.settings import DEFAULT_PLAN, FEATURE_COLUMNS
 from tillcast.sources.lasting import Parts, TableStore
-from tillcast.sources.tables import checkpointed, run_folder
+from tillcast.sources.tables import checkpointed, read_invoice_lines, run_folder
 
 COMING_MONTH = "2012-01"
 
@@ -77,8 +81,102 @@ def next_month_targets(
     ranked = global_position(chances, "probability", "target_rank", descending=True, tiebreak=("customer_id",))
     store.switch(
         {
-            "models": saved_model(store, target_month, model, months, ml.FEATURE_COLUMNS),
+            "models": saved_model(store, target_month, model, months, FEATURE_COLUMNS),
             "targets": store.write(ranked.select(*TARGETS.names), target_month),
         }
     )
     return store.read("targets", TARGETS, [target_month])
+
+
+def gains(scored: DataFrame, score: str = "probability", parts: int = 10) -> DataFrame:
+    """Buyers reached by contacting customers in order of their score, a tenth after the other.
+
+    Equal scores are ordered by customer. ``cumulative_share`` and ``lift`` are
+    null if nobody bought.
+    """
+    placed = global_position(checkpointed(scored), score, "place", descending=True, tiebreak=("customer_id",))
+    total = placed.count()
+    # The place times ten over the number of rows, rounded up, in whole numbers.
+    tenth = F.expr(f"(place * {parts} + {total} - 1) div {max(total, 1)}").cast("int")
+    # At most ``parts`` rows from here on.
+    counts = placed.groupBy(tenth.alias("tenth")).agg(F.count("*").alias("rows"), F.count_if(F.col("label") == 1).alias("buyers"))
+    all_buyers = F.nullif(F.sum("buyers").over(Window.partitionBy()), F.lit(0))
+    reached = F.sum("buyers").over(Window.orderBy("tenth"))
+    return counts.select(
+        "tenth",
+        "rows",
+        "buyers",
+        (reached / all_buyers).alias("cumulative_share"),
+        (F.col("buyers") / F.col("rows") / (all_buyers / F.lit(total))).alias("lift"),
+    )
+
+
+def campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the holdout month's buyers in each tenth of the customers, best scores first."""
+    return gains(score_holdout_month(spark, data_dir))
+
+
+VALIDATION_MONTH = "2011-10"
+FEATURE_SETS = {
+    "all": FEATURE_COLUMNS,
+    "small": (
+        "total_spend", "total_distinct_items", "total_buying_days", "delay_between_2_buying_act", "total_distinct_items_c",
+    ),
+    "recent": (*FEATURE_COLUMNS, *RECENT_COLUMNS),
+}
+
+SELECTION = T.StructType(
+    [
+        T.StructField("feature_set", T.StringType()),
+        *[T.StructField(f"{part}_rows", T.LongType()) for part in ("train", "validation", "holdout")],
+        T.StructField("validation_auc", T.DoubleType()),
+        T.StructField("holdout_auc", T.DoubleType()),
+        T.StructField("chosen", T.BooleanType()),
+    ]
+)
+
+
+def feature_set_selection(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fit the boosted model on several feature sets and choose the one that ranks the validation month best.
+
+    The months' snapshots, with recent activity, are built and written once for
+    all sets. The chosen model, the names of its features and the metrics of every
+    set stay in the store ``store_dir`` (a new one by default).
+    """
+    store = TableStore(spark, store_dir or run_folder(spark, "feature_set_selection"))
+    train_months, holdout_month = list(DEFAULT_PLAN.training_months), DEFAULT_PLAN.holdout_month
+    months = [*train_months, VALIDATION_MONTH, holdout_month]
+    lines = read_invoice_lines(spark, data_dir)
+    rows = features.snapshots(lines, months).join(recent_activity(lines, months).drop("label"), list(ml.KEYS))
+    snaps = store.read_parts(store.write(rows, F.col("target_month")), rows.schema)
+    train = snaps.where(F.col("target_month").isin(train_months))
+    later = snaps.where(F.col("target_month").isin(VALIDATION_MONTH, holdout_month))
+
+    models = {name: ml.fit_boosted(train, columns=columns) for name, columns in FEATURE_SETS.items()}
+    scored = [
+        model.transform(later).select("target_month", "label", F.lit(name).alias("feature_set"), ml.probability_of_one().alias("p1"))
+        for name, model in models.items()
+    ]
+    quality = metrics.exact_auc(reduce(DataFrame.unionByName, scored), "p1", by=("feature_set", "target_month"))
+    found = {(r["feature_set"], r["target_month"]): r for r in quality.collect()}
+
+    def value(name: str, month: str, column: str):
+        return found[name, month][column] if (name, month) in found else None
+
+    # No AUC counts as the lowest; the first name wins a tie.
+    chosen = min(FEATURE_SETS, key=lambda name: (-(value(name, VALIDATION_MONTH, "auc") or -1), name))
+    train_rows = train.count()
+    report = [
+        (
+            name, train_rows, value(name, VALIDATION_MONTH, "rows") or 0, value(name, holdout_month, "rows") or 0,
+            value(name, VALIDATION_MONTH, "auc"), value(name, holdout_month, "auc"), name == chosen,
+        )
+        for name in FEATURE_SETS
+    ]
+    store.switch(
+        {
+            "models": saved_model(store, "selected", models[chosen], train_months, FEATURE_SETS[chosen]),
+            "selection": store.write(spark.createDataFrame(report, SELECTION), "latest"),
+        }
+    )
+    return store.read("selection", SELECTION)
