@@ -311,30 +311,29 @@ def customer_lifetime_summary(lines: DataFrame, rules: LineRules = DEFAULT_RULES
 
     first_month, last_month and active_months come from dated lines (null and
     0 when none is dated); lines, purchase and cancellation spend, and distinct
-    purchase and cancellation invoices count every identified line. Invoices
-    are first aggregated at (customer, flag, invoice) grain, so no step counts
-    several distinct values at once.
+    purchase and cancellation invoices count every identified line. Lines are
+    first summed up by invoice and month; distinct values are counted over these
+    few rows.
     """
-    ident = identified_lines(lines)
     is_c = L.is_cancellation("invoice", rules)
-    per_invoice = ident.groupBy("customer_id", is_c.alias("is_c"), "invoice").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(L.line_spend()).alias("spend")
-    )
-    totals = per_invoice.groupBy("customer_id").agg(
+    by_invoice = identified_lines(lines).groupBy(
+        "customer_id", is_c.alias("is_c"), "invoice", L.month_of("invoice_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("n"), F.sum(L.line_spend()).alias("spend"))
+    totals = by_invoice.groupBy("customer_id").agg(
         F.sum("n").alias("lines"),
         F.sum(F.when(~F.col("is_c"), F.col("spend"))).alias("purchase_spend"),
         F.sum(F.when(F.col("is_c"), F.col("spend"))).alias("cancellation_spend"),
-        F.count_if(~F.col("is_c") & F.col("invoice").isNotNull()).alias("purchase_invoices"),
-        F.count_if(F.col("is_c") & F.col("invoice").isNotNull()).alias("cancellation_invoices"),
-    )
-    months = _customer_month_counts(lines, rules).groupBy("customer_id").agg(
-        F.min("month").alias("first"), F.max("month").alias("last"), F.count(F.lit(1)).alias("active_months")
+        F.count_distinct(F.when(~F.col("is_c"), F.col("invoice"))).alias("purchase_invoices"),
+        F.count_distinct(F.when(F.col("is_c"), F.col("invoice"))).alias("cancellation_invoices"),
+        F.min("month").alias("first"),
+        F.max("month").alias("last"),
+        F.count_distinct("month").alias("active_months"),
     )
-    return totals.join(months, "customer_id", "left").select(
+    return totals.select(
         "customer_id",
         F.date_format("first", "yyyy-MM").alias("first_month"),
         F.date_format("last", "yyyy-MM").alias("last_month"),
-        F.coalesce(F.col("active_months"), F.lit(0)).cast("bigint").alias("active_months"),
+        F.col("active_months").cast("bigint"),
         F.col("lines").cast("bigint").alias("lines"),
         F.coalesce(F.col("purchase_spend"), F.lit(0)).cast("double").alias("purchase_spend"),
         F.coalesce(F.col("cancellation_spend"), F.lit(0)).cast("double").alias("cancellation_spend"),

@@ -21,10 +21,13 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def size_checked_join(
-    large: DataFrame, small: DataFrame, on, how: str, max_rows: int = BROADCAST_MAX_ROWS
+    large: DataFrame, small: DataFrame, on, how: str, max_rows: int = BROADCAST_MAX_ROWS, written: bool = False
 ) -> DataFrame:
-    """``large.join(small, on, how)`` with ``small`` broadcast only under a checked row bound."""
-    fixed = checkpointed(small)
+    """``large.join(small, on, how)`` with ``small`` broadcast only under a checked row bound.
+
+    ``written`` says that ``small`` is stored already and need not be written again.
+    """
+    fixed = small if written else checkpointed(small)
     if fixed.count() <= max_rows:
         return large.join(F.broadcast(fixed), on, how)
     return large.join(fixed, on, how)

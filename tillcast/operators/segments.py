@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.functions import lines as L
 from tillcast.functions.months import month_start_date
-from tillcast.operators.features import customer_months, history_as_of
+from tillcast.operators.features import dated_identified_lines
 from tillcast.operators.ranking import global_position
 from tillcast.settings import DEFAULT_RULES, LineRules
 from tillcast.sources.tables import checkpointed
@@ -42,13 +43,13 @@ def _score(position: str, n: Column) -> Column:
 
 def rfm_segments(lines: DataFrame, month: str, rules: LineRules = DEFAULT_RULES) -> DataFrame:
     """Recency, frequency and monetary measures and scores as of ``month``."""
-    h = history_as_of(customer_months(lines, until_month=month, rules=rules), [month], "purchase")
+    purchases = dated_identified_lines(lines, month).where(~L.is_cancellation("invoice", rules))
+    days = purchases.groupBy("customer_id", L.day_of("invoice_date").alias("day")).agg(F.sum(L.line_spend()).alias("spend"))
     base = checkpointed(
-        h.select(
-            "customer_id",
-            F.datediff(month_start_date(month), F.col("p_last_day")).alias("recency_days"),
-            F.col("p_days").alias("frequency"),
-            F.coalesce(F.col("p_spend"), F.lit(0).cast("decimal(38,3)")).cast("double").alias("monetary"),
+        days.groupBy("customer_id").agg(
+            F.datediff(month_start_date(month), F.max("day")).alias("recency_days"),
+            F.count("day").alias("frequency"),
+            F.coalesce(F.sum("spend"), F.lit(0)).cast("double").alias("monetary"),
         )
     )
     n = F.lit(base.count())

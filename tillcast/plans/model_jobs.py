@@ -175,12 +175,12 @@ def score_holdout_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fit_forest_on_split(spark: SparkSession, data_dir: str, job: str):
-    folder, training, holdout = _training_and_holdout(spark, data_dir, job)
+def _forest_on_split(training: DataFrame):
+    """The forest fitted on the train side, with the train and test rows."""
     split = ml.with_customer_split(training)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    return folder, ml.fit_forest(train), train, test, holdout
+    return ml.fit_forest(train), train, test
 
 
 def _forest_scored(model, rows: DataFrame) -> DataFrame:
@@ -196,13 +196,13 @@ def _forest_scored(model, rows: DataFrame) -> DataFrame:
 
 def forest_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest fitted on the train side, scoring the test side with decoded labels."""
-    _, model, _, test, _ = _fit_forest_on_split(spark, data_dir, "forest_train")
+    model, _, test = _forest_on_split(_training(spark, data_dir, "forest_train"))
     return _forest_scored(model, test).drop("features")
 
 
 def prediction_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` forest-scored test rows by (target_month, customer_id)."""
-    _, model, _, test, _ = _fit_forest_on_split(spark, data_dir, "prediction_preview")
+    model, _, test = _forest_on_split(_training(spark, data_dir, "prediction_preview"))
     scored = _forest_scored(model, test)
     return scored.orderBy(*ml.KEYS).limit(n).select(*ml.KEYS, "predicted_label", "label", "features")
 
@@ -264,7 +264,8 @@ def forest_propensity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Writes the fitted model, the decoded predictions and the metrics below the run folder.
     """
-    folder, model, train, test, holdout = _fit_forest_on_split(spark, data_dir, "forest_propensity_job")
+    folder, training, holdout = _training_and_holdout(spark, data_dir, "forest_propensity_job")
+    model, train, test = _forest_on_split(training)
     model.write().overwrite().save(os.path.join(folder, "model"))
     scored_path = os.path.join(folder, "predictions")
     _forest_scored(model, test).withColumn("part", F.lit("test")).unionByName(

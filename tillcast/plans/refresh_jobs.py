@@ -94,28 +94,28 @@ def apply_new_files(
     if files.isEmpty():
         return False
     run = f"run-{store.version + 1}"
-    own = size_checked_join(rows, files, "file_name", "left_semi")
+    own = size_checked_join(rows, files, "file_name", "left_semi", written=True)
     checked = checkpointed(exports.validated(own))
-    accepted = size_checked_join(checked.where("reason IS NULL"), files, "file_name", "inner")
+    accepted = size_checked_join(checked.where("reason IS NULL"), files, "file_name", "inner", written=True)
     winners = checkpointed(latest_deliveries(store, accepted))
     invoices = winners.select("invoice")
 
     # Old and new lines of the replaced invoices tell which months and customers change.
     replacement = checkpointed(upsert.replacement_lines(accepted, winners).select(*schemas.LINE_COLUMNS))
     lines = store.read("lines", schemas.INVOICE_LINES)
-    replaced = size_checked_join(lines, invoices, "invoice", "left_semi").select(*schemas.LINE_COLUMNS)
+    replaced = size_checked_join(lines, invoices, "invoice", "left_semi", written=True).select(*schemas.LINE_COLUMNS)
     changed = checkpointed(
         replaced.unionByName(replacement).select(line_part().alias("part"), "customer_id").distinct()
     )
     months = [row["part"] for row in changed.select("part").distinct().collect()]
-    kept = size_checked_join(store.read("lines", schemas.INVOICE_LINES, months), invoices, "invoice", "left_anti")
+    kept = size_checked_join(store.read("lines", schemas.INVOICE_LINES, months), invoices, "invoice", "left_anti", written=True)
     new_lines = {
         **dict.fromkeys(months),
         **store.write(kept.select(*schemas.LINE_COLUMNS).unionByName(replacement), line_part()),
     }
     current = {part: folder for part, folder in {**store.parts("lines"), **new_lines}.items() if folder}
 
-    customers = changed.where("customer_id IS NOT NULL").select("customer_id").distinct()
+    customers = checkpointed(changed.where("customer_id IS NOT NULL").select("customer_id").distinct())
     store.switch(
         {
             "lines": new_lines,
@@ -131,12 +131,12 @@ def apply_new_files(
 def _changed_snapshots(store: TableStore, lines: DataFrame, customers: DataFrame, plan: PropensityPlan) -> dict:
     """New parts for the target months in which a row of ``customers`` changes."""
     stored = store.read("snapshots", TABLE_SCHEMA)
-    before = size_checked_join(stored, customers, "customer_id", "left_semi")
-    after = checkpointed(_snapshot_rows(size_checked_join(lines, customers, "customer_id", "left_semi"), plan))
+    before = size_checked_join(stored, customers, "customer_id", "left_semi", written=True)
+    after = checkpointed(_snapshot_rows(size_checked_join(lines, customers, "customer_id", "left_semi", written=True), plan))
     months = [row[0] for row in snapshot_changes(before, after).select("target_month").distinct().collect()]
     if not months:
         return {}
-    others = size_checked_join(store.read("snapshots", TABLE_SCHEMA, months), customers, "customer_id", "left_anti")
+    others = size_checked_join(store.read("snapshots", TABLE_SCHEMA, months), customers, "customer_id", "left_anti", written=True)
     rows = others.select(*TABLE_COLUMNS).unionByName(after.where(F.col("target_month").isin(months)))
     return {**dict.fromkeys(months), **store.write(rows, F.col("target_month"))}
 

@@ -8,16 +8,13 @@
 * ``start_month_buyers``: distinct buyers per month, by de-duplicating
   (month, customer) pairs in state and counting them; late and reloaded lines
   update only their month.
-* ``start_month_snapshot``: keep one month's labelled snapshot current with
-  two incremental stateful queries (totals per customer; de-duplicated facts
-  counted per customer), so each micro-batch costs work in proportion to the
-  batch, not to the history.
+* ``start_month_snapshot``: keep one month's labelled snapshot current with one
+  incremental stateful query, so all values of a customer rest on the same
+  lines.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillcast import schemas
 from tillcast.functions import lines as L
-from tillcast.functions.months import add_months, check_month
+from tillcast.functions.months import add_months, month_start
+from tillcast.operators.features import dated_identified_lines, feature_columns
 from tillcast.operators.lines import prepare_lines
 from tillcast.streaming.common import latest_per_key, read_log, run_until_caught_up, write_batch
 
@@ -100,143 +98,83 @@ def read_month_buyers(spark: SparkSession, log: str) -> DataFrame:
     return rows.select(F.date_format("m", "yyyy-MM").alias("month"), F.col("buyers").cast("bigint"))
 
 
-TOTALS = T.StructType(
+HISTORY = T.StructType(
     [
         T.StructField("customer_id", T.StringType()),
-        T.StructField("p_lines", T.LongType()),
         T.StructField("p_spend", T.DecimalType(38, 3)),
-        T.StructField("p_qty", T.LongType()),
-        T.StructField("p_first_day", T.DateType()),
-        T.StructField("p_last_day", T.DateType()),
+        *[T.StructField(name, T.LongType()) for name in ("p_qty", "p_items", "p_months", "p_days")],
+        *[T.StructField(name, T.DateType()) for name in ("p_first_day", "p_last_day")],
         T.StructField("c_spend", T.DecimalType(38, 3)),
-        T.StructField("c_qty", T.LongType()),
-        T.StructField("bought", T.IntegerType()),
+        *[T.StructField(name, T.LongType()) for name in ("c_qty", "c_items", "c_months", "c_invoices")],
+        T.StructField("bought", T.BooleanType()),
     ]
 )
 
-DISTINCTS = T.StructType(
-    [
-        T.StructField("customer_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("n", T.LongType()),
-    ]
-)
-
-# Distinct-count kinds of the snapshot: purchase items, months and days;
-# cancellation items, months and invoices.
-DISTINCT_KINDS = ("p_item", "p_month", "p_day", "c_item", "c_month", "c_invoice")
 
+def customer_history(lines: DataFrame, month: str) -> DataFrame:
+    """Totals and distinct counts of every customer before ``month``, and whether they have a line in it.
 
-def _month_lines(lines: DataFrame, month: str) -> DataFrame:
-    """Identified dated lines up to the end of ``month`` with history and month flags."""
-    check_month(month)
-    ts = F.col("invoice_date")
-    kept = lines.where(
-        F.col("customer_id").isNotNull() & ts.isNotNull() & (ts < F.lit(f"{add_months(month, 1)}-01").cast("timestamp_ntz"))
+    For a stream in update mode: one query keeps everything. Distinct facts of a
+    customer (items, months, days, cancellation invoices) are de-duplicated under
+    their own keys, so a customer with very many lines is spread over many tasks.
+    What is new among them is added to the customer's totals together with the
+    sums of the same lines, so a customer's values always rest on the same
+    arrived lines.
+    """
+    dated = dated_identified_lines(lines, add_months(month, 1))
+    in_month = F.col("invoice_date") >= month_start(month)
+    history = dated.where(~in_month).select(
+        "customer_id", "stock_code", "invoice", "quantity", L.is_cancellation("invoice").alias("is_c"),
+        L.line_spend().alias("spend"), L.day_of("invoice_date").alias("day"),
     )
-    start = F.lit(f"{month}-01").cast("timestamp_ntz")
-    return kept.select(
-        "*",
-        L.is_cancellation("invoice").alias("is_c"),
-        (ts < start).alias("hist"),
-        L.day_of("invoice_date").alias("d"),
+    buyers = dated.where(in_month).select("customer_id", F.lit(True).alias("bought"))
+    day = F.date_format("day", "yyyy-MM-dd")
+    values = {"item": F.col("stock_code"), "month": F.date_format("day", "yyyy-MM"), "day": day, "invoice": F.col("invoice")}
+    # Only the last two kinds differ: days are counted for purchases, invoices for cancellations.
+    fact = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in values.items()))).alias("fact")
+    facts = history.select("customer_id", "is_c", fact).select("customer_id", "is_c", "fact.kind", "fact.value")
+    unused = F.when(F.col("is_c"), F.lit("day")).otherwise(F.lit("invoice"))
+    fresh = facts.where(F.col("value").isNotNull() & (F.col("kind") != unused)).dropDuplicates(facts.columns)
+    both = fresh.drop("value")
+    for more in (history.drop("stock_code", "invoice"), buyers):
+        both = both.unionByName(more, allowMissingColumns=True)
+
+    def count(kind: str, cancelled: bool) -> Column:
+        return F.count_if((F.col("kind") == kind) & (F.col("is_c") == cancelled))
+
+    def sums(name: str, cancelled: bool) -> Column:
+        return F.sum(F.when(F.col("is_c") == cancelled, F.col(name)))
+
+    buying_day = F.when(~F.col("is_c"), F.col("day"))
+    return both.groupBy("customer_id").agg(
+        sums("spend", False).alias("p_spend"),
+        sums("quantity", False).alias("p_qty"),
+        count("item", False).alias("p_items"),
+        count("month", False).alias("p_months"),
+        count("day", False).alias("p_days"),
+        F.min(buying_day).alias("p_first_day"),
+        F.max(buying_day).alias("p_last_day"),
+        sums("spend", True).alias("c_spend"),
+        sums("quantity", True).alias("c_qty"),
+        count("item", True).alias("c_items"),
+        count("month", True).alias("c_months"),
+        count("invoice", True).alias("c_invoices"),
+        F.coalesce(F.bool_or("bought"), F.lit(False)).alias("bought"),
     )
 
 
-def start_month_snapshot(lines: DataFrame, month: str, folder: str, checkpoint: str) -> list[StreamingQuery]:
-    """Keep the labelled snapshot of ``month`` current as lines arrive.
-
-    Every feature of a single month's snapshot is a sum, a minimum or maximum,
-    or a distinct count over the history before the month, and the label is
-    "any line in the month", so the snapshot is kept by two incremental
-    queries on Spark's state store:
-
-    * ``totals``: one stateful aggregation per customer (sums, first and last
-      buying day, purchase line count, label);
-    * ``distincts``: de-duplication of (customer, kind, value) facts, then a
-      count per (customer, kind).
+def start_month_snapshot(lines: DataFrame, month: str, log: str, checkpoint: str) -> StreamingQuery:
+    """Keep the labelled snapshot of ``month`` current as lines arrive; updated customers go to the batch log.
 
     Each micro-batch costs work in proportion to the batch, not the history.
-    Updated rows go to two batch logs below ``folder``; checkpoints live below
-    ``checkpoint``.
     """
-    m = _month_lines(lines, month)
-    hist, is_c = F.col("hist"), F.col("is_c")
-    p_hist, c_hist = hist & ~is_c, hist & is_c
-    spend = L.line_spend()
-    totals = m.groupBy("customer_id").agg(
-        F.count_if(p_hist).alias("p_lines"),
-        F.sum(F.when(p_hist, spend)).alias("p_spend"),
-        F.sum(F.when(p_hist, F.col("quantity"))).alias("p_qty"),
-        F.min(F.when(p_hist, F.col("d"))).alias("p_first_day"),
-        F.max(F.when(p_hist, F.col("d"))).alias("p_last_day"),
-        F.sum(F.when(c_hist, spend)).alias("c_spend"),
-        F.sum(F.when(c_hist, F.col("quantity"))).alias("c_qty"),
-        F.max(F.when(~hist, 1).otherwise(0)).alias("bought"),
-    )
-    month_text = F.date_format("d", "yyyy-MM")
-    day_text = F.date_format("d", "yyyy-MM-dd")
+    writer = customer_history(lines, month).writeStream.outputMode("update")
+    return run_until_caught_up(writer.foreachBatch(lambda df, bid: write_batch(df, bid, log)), checkpoint)
 
-    def fact(kind: str, value) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), value.alias("value"))
 
-    facts = m.where(hist).select(
-        "customer_id",
-        F.explode(
-            F.when(
-                ~is_c,
-                F.array(fact("p_item", F.col("stock_code")), fact("p_month", month_text), fact("p_day", day_text)),
-            ).otherwise(
-                F.array(fact("c_item", F.col("stock_code")), fact("c_month", month_text), fact("c_invoice", F.col("invoice")))
-            )
-        ).alias("f"),
-    ).select("customer_id", "f.kind", "f.value")
-    distincts = (
-        facts.where(F.col("value").isNotNull())
-        .dropDuplicates(["customer_id", "kind", "value"])
-        .groupBy("customer_id", "kind")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    started = []
-    for name, agg in (("totals", totals), ("distincts", distincts)):
-        log = os.path.join(folder, name)
-        writer = agg.writeStream.outputMode("update").foreachBatch(
-            lambda df, bid, log=log: write_batch(df, bid, log)
-        )
-        started.append(run_until_caught_up(writer, os.path.join(checkpoint, name)))
-    return started
-
-
-def read_month_snapshot(spark: SparkSession, folder: str, month: str) -> DataFrame:
-    """The maintained snapshot: latest totals and distinct counts per customer."""
-    totals = latest_per_key(
-        read_log(spark, os.path.join(folder, "totals"), TOTALS),
-        ["customer_id"],
-        [f.name for f in TOTALS.fields if f.name != "customer_id"],
-    ).where(F.col("p_lines") > 0)
-    counts = latest_per_key(read_log(spark, os.path.join(folder, "distincts"), DISTINCTS), ["customer_id", "kind"], ["n"])
-    wide = counts.groupBy("customer_id").pivot("kind", list(DISTINCT_KINDS)).agg(F.first("n"))
-    j = totals.join(wide, "customer_id", "left")
-
-    def n(kind: str) -> Column:
-        return F.coalesce(F.col(kind), F.lit(0)).cast("bigint")
-
-    days = n("p_day")
-    delay = F.when(days > 0, F.datediff("p_last_day", "p_first_day") / days)
-    return j.select(
-        F.lit(month).alias("target_month"),
-        "customer_id",
-        F.coalesce(F.col("p_spend"), F.lit(0)).cast("double").alias("total_spend"),
-        F.coalesce(F.col("p_qty"), F.lit(0)).cast("bigint").alias("total_quantity"),
-        n("p_item").alias("total_distinct_items"),
-        n("p_month").alias("total_distinct_month"),
-        days.alias("total_buying_days"),
-        F.coalesce(delay, F.lit(0.0)).alias("delay_between_2_buying_act"),
-        (F.coalesce(delay, F.lit(0.0)) / F.lit(30.0)).alias("delay_in_month_between_2_buying_act"),
-        F.coalesce(F.col("c_spend"), F.lit(0)).cast("double").alias("total_spend_c"),
-        F.coalesce(F.col("c_qty"), F.lit(0)).cast("bigint").alias("total_quantity_c"),
-        n("c_item").alias("total_distinct_items_c"),
-        n("c_month").alias("total_distinct_month_c"),
-        n("c_invoice").alias("total_invoice_c"),
-        F.col("bought").cast("int").alias("label"),
+def read_month_snapshot(spark: SparkSession, log: str, month: str) -> DataFrame:
+    """The maintained snapshot: the latest values of every customer with purchase history."""
+    latest = latest_per_key(read_log(spark, log, HISTORY), ["customer_id"], HISTORY.names[1:]).where("p_days > 0")
+    return latest.select(
+        F.lit(month).alias("target_month"), "customer_id", *feature_columns(latest), F.col("bought").cast("int").alias("label")
     )

@@ -1,10 +1,8 @@
 """Every customer's features and score for the coming month, kept current by a running stream.
 
-One query keeps everything. Distinct facts of a customer (items, months, days,
-cancellation invoices) are de-duplicated under their own keys, so a customer with
-very many lines is spread over many tasks. What is new among them is added to
-the customer's totals together with the sums of the same lines. A customer's
-features therefore always rest on the same arrived lines.
+One query keeps all totals and distinct counts of a customer (see
+:func:`tillcast.streaming.lines.customer_history`), so the features always rest
+on the same arrived lines.
 
 Each micro-batch scores the customers it touched with the saved model and adds
 them to a lasting table, whose parts are merged from time to time.
@@ -12,21 +10,18 @@ them to a lasting table, whose parts are merged from time to time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.functions import lines as L
 from tillcast.operators import modeling as ml
-from tillcast.operators.features import dated_identified_lines, feature_columns
+from tillcast.operators.features import feature_columns
 from tillcast.sources.lasting import TableStore
-from tillcast.streaming.common import BATCH, latest_per_key
+from tillcast.streaming.common import BATCH, latest_per_key, state_on_disk
+from tillcast.streaming.lines import customer_history
 
 SCORES = T.StructType(
     [
@@ -40,57 +35,6 @@ SCORES = T.StructType(
 
 # Micro-batches kept beside each other before they are merged.
 MERGE_EVERY = 20
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB instead of the executors' memory."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before) if before else spark.conf.unset(key)
-
-
-def customer_history(lines: DataFrame, month: str) -> DataFrame:
-    """Running totals and distinct counts of every customer before ``month``, for a stream in update mode."""
-    history = dated_identified_lines(lines, month).select(
-        "customer_id", "stock_code", "invoice", "quantity", L.is_cancellation("invoice").alias("is_c"),
-        L.line_spend().alias("spend"), L.day_of("invoice_date").alias("day"),
-    )
-    day = F.date_format("day", "yyyy-MM-dd")
-    values = {"item": F.col("stock_code"), "month": F.date_format("day", "yyyy-MM"), "day": day, "invoice": F.col("invoice")}
-    # Only the last two kinds differ: days are counted for purchases, invoices for cancellations.
-    fact = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in values.items()))).alias("fact")
-    facts = history.select("customer_id", "is_c", fact).select("customer_id", "is_c", "fact.kind", "fact.value")
-    unused = F.when(F.col("is_c"), F.lit("day")).otherwise(F.lit("invoice"))
-    fresh = facts.where(F.col("value").isNotNull() & (F.col("kind") != unused)).dropDuplicates(facts.columns)
-    both = fresh.drop("value").unionByName(history.drop("stock_code", "invoice"), allowMissingColumns=True)
-
-    def count(kind: str, cancelled: bool) -> Column:
-        return F.count_if((F.col("kind") == kind) & (F.col("is_c") == cancelled))
-
-    def sums(name: str, cancelled: bool) -> Column:
-        return F.sum(F.when(F.col("is_c") == cancelled, F.col(name)))
-
-    bought = F.when(~F.col("is_c"), F.col("day"))
-    return both.groupBy("customer_id").agg(
-        sums("spend", False).alias("p_spend"),
-        sums("quantity", False).alias("p_qty"),
-        count("item", False).alias("p_items"),
-        count("month", False).alias("p_months"),
-        count("day", False).alias("p_days"),
-        F.min(bought).alias("p_first_day"),
-        F.max(bought).alias("p_last_day"),
-        sums("spend", True).alias("c_spend"),
-        sums("quantity", True).alias("c_qty"),
-        count("item", True).alias("c_items"),
-        count("month", True).alias("c_months"),
-        count("invoice", True).alias("c_invoices"),
-    )
 
 
 def start_next_month_scores(
