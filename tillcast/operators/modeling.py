@@ -27,7 +27,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, MinMaxScaler, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -177,6 +177,15 @@ def fit_boosted_regression(train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN
     return _fit(Pipeline(stages=[assembler(), regressor]), prepared)
 
 
+def fit_spend(train: DataFrame, plan: PropensityPlan = DEFAULT_PLAN) -> PipelineModel:
+    """A regression forest for the column ``spend``; each tree's leaves hold mean spends, so the totals are in proportion."""
+    forest = RandomForestRegressor(
+        labelCol="spend", featuresCol="features", numTrees=4 * plan.tree_count, maxDepth=plan.tree_depth, maxBins=plan.max_bins,
+        minInstancesPerNode=20, seed=plan.seed,
+    )
+    return _fit(Pipeline(stages=[assembler(), forest]), train)
+
+
 def probability_of_one(col: str = "probability") -> Column:
     """Probability of label 1 (index 1 under the alphabetical label index)."""
     return vector_to_array(F.col(col)).getItem(1)

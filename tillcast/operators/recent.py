@@ -1,14 +1,15 @@
-"""Features of recent purchases, and how feature values shift between months."""
+"""Features of recent purchases, how soon customers buy again, and how feature values shift between months."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillcast.functions import lines as L
 from tillcast.functions.months import add_months, month_start_date, normalise_months
-from tillcast.operators.features import customer_months
+from tillcast.operators.features import customer_months, dated_identified_lines
 from tillcast.operators.ranking import running_sums
 from tillcast.settings import DEFAULT_RULES, FEATURE_COLUMNS, LineRules
 
@@ -72,3 +73,26 @@ def feature_drift(snapshots: DataFrame, holdout: Column) -> DataFrame:
         F.max(F.col("all_holdout_sum") / F.nullif("all_holdout", F.lit(0))).alias("holdout_mean"),
         F.max(gap).alias("distance"),
     )
+
+
+def repurchase_curve(lines: DataFrame, rules: LineRules = DEFAULT_RULES) -> DataFrame:
+    """Share of customers who have bought again within a number of days after a purchase.
+
+    Every buying day starts a wait for the customer's next one. The last wait is
+    still open on the last day with any line; it counts as waiting up to then and
+    then drops out of the estimate (Kaplan-Meier).
+    """
+    dated = dated_identified_lines(lines)
+    day = L.day_of("invoice_date")
+    days = dated.where(~L.is_cancellation("invoice", rules)).select("customer_id", day.alias("day")).distinct()
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    last_day = dated.agg(F.max(day).alias("last_day"))
+    waits = days.select("day", following.alias("again")).join(F.broadcast(last_day))
+    # One row for each length in days from here on.
+    lengths = waits.groupBy(F.datediff(F.coalesce("again", "last_day"), "day").cast("bigint").alias("days")).agg(
+        F.count("again").alias("repurchases"), F.count("*").alias("ended")
+    )
+    waiting = F.sum("ended").over(Window.orderBy(F.desc("days")))
+    curve = lengths.withColumn("waiting", waiting).where("repurchases > 0")
+    still = F.product(1 - F.col("repurchases") / F.col("waiting")).over(Window.orderBy("days"))
+    return curve.select("days", "repurchases", "waiting", (1 - still).alias("repurchased_share"))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillcast.functions.months import add_months
+from tillcast.functions import lines as L
+from tillcast.functions.months import add_months, month_start
 from tillcast.operators import features, metrics
 from tillcast.operators import modeling as ml
 from tillcast.operators.ranking import global_position
@@ -116,6 +117,28 @@ def campaign_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains(score_holdout_month(spark, data_dir))
 
 
+def month_spend(lines: DataFrame, months) -> DataFrame:
+    """(target_month, customer_id, spend): purchases dated in each of ``months``."""
+    purchases = features.dated_identified_lines(lines).where(~L.is_cancellation("invoice"))
+    month = L.month_text().alias("target_month")
+    # Month bounds as dates let the scan leave out all other months.
+    bounds = (F.col("invoice_date") >= month_start(min(months))) & (F.col("invoice_date") < month_start(add_months(max(months), 1)))
+    spends = purchases.where(bounds).groupBy(month, "customer_id").agg(F.sum(L.line_spend()).cast("double").alias("spend"))
+    return spends.where(F.col("target_month").isin(list(months)))
+
+
+def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend to expect of each customer in the holdout month, beside what they then spent."""
+    months = [*DEFAULT_PLAN.training_months, DEFAULT_PLAN.holdout_month]
+    snaps = written_snapshots(spark, data_dir, months, run_folder(spark, "spend_snapshots"))
+    rows = snaps.join(month_spend(read_invoice_lines(spark, data_dir), months), list(ml.KEYS), "left").fillna(0.0, ["spend"])
+    held_out = F.col("target_month") == DEFAULT_PLAN.holdout_month
+    model = ml.fit_spend(rows.where(~held_out))
+    return model.transform(rows.where(held_out)).select(
+        *ml.KEYS, F.col("prediction").alias("expected_spend"), F.col("spend").alias("actual_spend")
+    )
+
+
 VALIDATION_MONTH = "2011-10"
 FEATURE_SETS = {
     "all": FEATURE_COLUMNS,

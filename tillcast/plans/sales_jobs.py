@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import sales
+from tillcast.operators import recent, sales
 from tillcast.sources.tables import read_invoice_lines
 
 
@@ -23,6 +23,11 @@ def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.frequent_baskets(read_invoice_lines(spark, data_dir))
 
 
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon customers buy again, counting those who are still waiting."""
+    return recent.repurchase_curve(read_invoice_lines(spark, data_dir))
+
+
 MONTHLY_SALES_REPORT_SQL = """
 WITH l AS (
   SELECT strftime(invoice_date, '%Y-%m') AS month, CASE WHEN country = 'United Kingdom' THEN 'home' ELSE 'abroad' END AS market,
@@ -51,3 +56,14 @@ SELECT c.*, match[1] AS purchased_at, match[2] AS purchase_invoice,
   date_diff('day', CAST(match[1] AS DATE), CAST(cancelled_at AS DATE)) AS days_to_cancel
 FROM c LEFT JOIN m USING (customer_id, invoice, stock_code)
 """
+
+REPURCHASE_CURVE_SQL = """
+WITH l AS (SELECT customer_id, CAST(invoice_date AS DATE) AS day, starts_with(invoice, 'C') AS is_c
+           FROM invoice_lines WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL),
+d AS (SELECT DISTINCT customer_id, day FROM l WHERE is_c IS NOT TRUE),
+w AS (SELECT day, lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS again FROM d),
+n AS (SELECT date_diff('day', day, coalesce(again, (SELECT max(day) FROM l))) AS days, again IS NOT NULL AS bought FROM w),
+c AS (SELECT days, count(*) AS repurchases, (SELECT count(*) FROM n m WHERE m.days >= n.days) AS waiting
+      FROM n WHERE bought GROUP BY days)
+SELECT days, repurchases, waiting, 1 - product(1 - repurchases / waiting) OVER (ORDER BY days) AS repurchased_share FROM c
+"""
