@@ -17,6 +17,7 @@ from tillcast.plans import (
     sales_jobs,
     snapshot_jobs,
     snapshot_table,
+    version_jobs,
 )
 
 CASES = [
@@ -65,6 +66,8 @@ CASES = [
     (snapshot_jobs.feature_drift, snapshot_jobs.FEATURE_DRIFT_SQL),
     (sales_jobs.monthly_sales_report, sales_jobs.MONTHLY_SALES_REPORT_SQL),
     (sales_jobs.cancellation_match, sales_jobs.CANCELLATION_MATCH_SQL),
+    (sales_jobs.repurchase_curve, sales_jobs.REPURCHASE_CURVE_SQL),
+    (version_jobs.invoice_versions, version_jobs.INVOICE_VERSIONS_SQL),
     (refresh_jobs.snapshot_refresh_job, refresh_jobs.SNAPSHOT_REFRESH_SQL),
 ]
 MODEL_SQL = model_jobs.reference_sql()
@@ -123,6 +126,8 @@ ODD_CASES = [
     (snapshot_jobs.feature_drift, snapshot_jobs.FEATURE_DRIFT_SQL),
     (sales_jobs.monthly_sales_report, sales_jobs.MONTHLY_SALES_REPORT_SQL),
     (sales_jobs.cancellation_match, sales_jobs.CANCELLATION_MATCH_SQL),
+    (sales_jobs.repurchase_curve, sales_jobs.REPURCHASE_CURVE_SQL),
+    (version_jobs.invoice_versions, version_jobs.INVOICE_VERSIONS_SQL),
 ]
 
 

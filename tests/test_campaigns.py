@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillcast.operators import features
 from tillcast.operators import modeling as ml
 from tillcast.plans import campaign_jobs as campaigns
+from tillcast.plans import review_jobs, snapshot_jobs
 from tillcast.sources.lasting import TableStore
 from tillcast.sources.tables import read_invoice_lines
 from tillcast.streaming import common, scores
@@ -106,3 +107,35 @@ def test_feature_set_is_chosen_on_the_validation_month(spark, data_root, scratch
     assert rows["recent"]["holdout_auc"] > rows["all"]["holdout_auc"]
     saved = TableStore(spark, scratch).read("models", campaigns.MODELS).first()
     assert tuple(saved["feature_names"]) == campaigns.FEATURE_SETS[best["feature_set"]]
+
+
+def test_reviews_go_on_after_the_last_recorded_one(spark, data_root, scratch, monkeypatch):
+    folder = os.path.join(data_root, "sf0.1")
+    months = review_jobs.REVIEW_MONTHS
+    fitted = []
+    fit = ml.fit_boosted
+    monkeypatch.setattr(ml, "fit_boosted", lambda *args: fitted.append(1) or fit(*args))
+    first = review_jobs.model_review_cycle(spark, folder, scratch, months[:2]).collect()
+    assert [r["review_month"] for r in sorted(first)] == [*months[:2]] and len(fitted) == 3
+    rows = sorted(review_jobs.model_review_cycle(spark, folder, scratch, months).collect())
+    assert rows[:2] == sorted(first) and len(rows) == 4 and len(fitted) == 5
+    assert sorted(review_jobs.model_review_cycle(spark, folder, scratch, months).collect()) == rows and len(fitted) == 5
+    champion = "2011-05"
+    for r in rows:
+        assert r["champion_trained_to"] == champion and min(r["champion_auc"], r["challenger_auc"]) >= 0.6
+        assert r["replaced"] == (r["challenger_auc"] > r["champion_auc"])
+        champion = r["challenger_trained_to"] if r["replaced"] else champion
+
+
+def test_spend_forecast_is_in_proportion(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    rows = campaigns.spend_forecast(spark, folder).collect()
+    assert len(rows) == snapshot_jobs.month_snapshot(spark, folder).count()
+    actual = sum(r["actual_spend"] for r in rows)
+    purchases = read_invoice_lines(spark, folder).where("invoice_date >= '2011-11-01' AND invoice_date < '2011-12-01'")
+    scored = spark.createDataFrame([(r["customer_id"],) for r in rows], "customer_id string")
+    spent = purchases.where("NOT startswith(invoice, 'C')").join(scored, "customer_id").agg(F.sum(F.expr("quantity * price")))
+    assert actual == pytest.approx(float(spent.first()[0]))
+    assert actual / 3 <= sum(r["expected_spend"] for r in rows) <= 3 * actual
+    best = sorted(rows, key=lambda r: -r["expected_spend"])[: -(-len(rows) // 10)]
+    assert sum(r["actual_spend"] for r in best) >= 0.15 * actual

@@ -175,6 +175,15 @@ def score_holdout_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the holdout month's customers score as they do, against a customer typical of the training months."""
+    from tillcast.operators import reasons
+
+    _, training, holdout = _training_and_holdout(spark, data_dir, "score_reasons")
+    model, _, _ = _boosted_on_split(training)
+    return reasons.score_reasons(model, holdout, reasons.lower_medians(training))
+
+
 def _forest_on_split(training: DataFrame):
     """The forest fitted on the train side, with the train and test rows."""
     split = ml.with_customer_split(training)
