@@ -2,11 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.sources.tables import run_folder, table_path
 
 
+_recorded: ContextVar[list[str] | None] = ContextVar("recorded tables", default=None)
+
+
+@contextmanager
+def recorded_tables() -> Iterator[list[str]]:
+    """The folders of all tables that :func:`stored` writes inside, for :func:`remove_tables`."""
+    tables: list[str] = []
+    token = _recorded.set(tables)
+    try:
+        yield tables
+    finally:
+        _recorded.reset(token)
+
+
+def remove_tables(spark: SparkSession, tables: list[str]) -> None:
+    """Remove ``tables``, recorded in this run, from the shared storage once nothing reads them any more."""
+    while tables:
+        path = spark._jvm.org.apache.hadoop.fs.Path(tables.pop())
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -19,5 +44,7 @@ def stored(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Data
     """
     spark = df.sparkSession
     folder = run_folder(spark, name)
+    if (tables := _recorded.get()) is not None:
+        tables.append(folder)
     df.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)
