@@ -100,3 +100,16 @@ def test_command_line_runs_a_job(small_dir, scratch, spark):
     out = os.path.join(scratch, "activity")
     assert cli.main(["monthly_activity", small_dir, out]) == 0
     assert spark.read.parquet(out).columns == ["customer_id", "month", "first_purchase_date", "last_purchase_date"]
+
+
+def test_command_line_continues_lasting_tables(spark, small_dir, scratch):
+    from tillcast import cli
+    from tillcast.sources.lasting import TableStore
+
+    command = [small_dir, f"{scratch}/out", "--store", f"{scratch}/tables"]
+    for _ in range(2):
+        assert cli.main(["invoice_versions", *command]) == 0
+    # The loaded lines, then the export files; the second call had nothing to add.
+    assert TableStore(spark, f"{scratch}/tables").version == 2
+    with pytest.raises(SystemExit):
+        cli.main(["monthly_activity", *command])

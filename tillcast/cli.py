@@ -8,6 +8,7 @@ JOB is the name of a job function in ``tillcast.plans`` (for example
 ``training_set``, ``cohort_counts_all_months`` or ``propensity_report``).
 The result is written to OUTPUT in the chosen format; jobs that also leave
 tables, models or metrics behind write them below ``spark.checkpoint.dir``.
+With ``--store FOLDER``, jobs with lasting tables keep and continue them there.
 """
 
 from __future__ import annotations
@@ -16,9 +17,24 @@ import argparse
 import inspect
 import sys
 
-from tillcast.plans import cohort_jobs, export_jobs, line_jobs, model_jobs, snapshot_jobs, snapshot_table
+from tillcast.plans import (
+    campaign_jobs,
+    cohort_jobs,
+    export_jobs,
+    line_jobs,
+    model_jobs,
+    refresh_jobs,
+    review_jobs,
+    sales_jobs,
+    snapshot_jobs,
+    snapshot_table,
+    version_jobs,
+)
 
-MODULES = (line_jobs, cohort_jobs, snapshot_jobs, snapshot_table, export_jobs, model_jobs)
+MODULES = (
+    line_jobs, cohort_jobs, snapshot_jobs, snapshot_table, export_jobs, refresh_jobs, version_jobs, sales_jobs, model_jobs,
+    campaign_jobs, review_jobs,
+)
 
 
 def jobs() -> dict:
@@ -41,6 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--store", help="folder of the job's lasting tables")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -53,10 +70,14 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("JOB, DATA_DIR and OUTPUT are required")
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
+    job = registry[args.job]
+    lasting = {"store_dir": args.store} if args.store else {}
+    if lasting and "store_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} has no lasting tables")
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"tillcast-{args.job}").getOrCreate()
-    registry[args.job](spark, args.data_dir).write.mode("overwrite").format(args.format).save(args.output)
+    job(spark, args.data_dir, **lasting).write.mode("overwrite").format(args.format).save(args.output)
     return 0
 
 
