@@ -200,9 +200,32 @@ def test_frequent_anchors_give_the_same_result(docs, monkeypatch):
     assert {r["doc_id"]: hashlib.md5(r["kept"]).digest() for r in without_repeated_passages(docs).collect()} == expected
 
 
-@pytest.mark.parametrize("frequent", [repeated_lines.FREQUENT, 0])
-def test_repeated_lines_equal_all_pairs(spark, texts, empty, monkeypatch, frequent):
-    monkeypatch.setattr(repeated_lines, "FREQUENT", frequent)
+def test_similar_lines_share_a_key_within_the_places_allowed():
+    draw = random.Random(21)
+    lines = []
+    for size in [*range(4, 40), *range(4, 18), 63, 64, 100, 130] * 12:
+        base = [f"w{draw.randrange(10**6)}" for _ in range(size)]
+        other = [w for w in base if draw.random() > 0.08] + [f"v{draw.randrange(10**6)}" for _ in range(draw.randint(0, size // 9))]
+        lines += [base, other]
+    text = "\n".join(map(" ".join, lines)).encode()
+    # With one weight for all words, only their hashes order the groups.
+    for information in (np.zeros(1 << repeated_lines.TABLE_BITS, dtype=np.int32), np.arange(1 << repeated_lines.TABLE_BITS) % 97):
+        described = repeated_lines.Lines(np.frombuffer(text, dtype=np.uint8), np.array([0, len(text)]))
+        keys: dict[int, dict[int, int]] = {}
+        for line, key, place in zip(*(x.tolist() for x in repeated_lines.list_keys(described, information)), strict=True):
+            keys.setdefault(int(described.number[line]), {})[key] = place
+        similar = 0
+        for i in range(0, len(lines), 2):
+            a, b = set(lines[i]), set(lines[i + 1])
+            if a == b or 100 * len(a & b) < 80 * len(a | b) or min(len(lines[i]), len(lines[i + 1])) < repeated_lines.MIN_WORDS:
+                continue
+            similar += 1
+            most = len(a) + len(b) - 2 * int(repeated_lines.least_overlap(np.int64(len(a)), np.int64(len(b))))
+            assert any(max(keys[i][k], keys[i + 1][k]) <= most for k in keys[i].keys() & keys[i + 1].keys())
+        assert similar > 200
+
+
+def test_repeated_lines_equal_all_pairs(spark, texts, empty):
     draw = random.Random(2)
     base = [sentence(draw, n) for n in (5, 9, 14, 30, 60)]
     own = dict(texts)

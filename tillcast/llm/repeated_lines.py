@@ -3,12 +3,12 @@
 Lines are compared as sets of words, exactly, by a set-similarity join:
 
 1. Lines with equal word sets are taken as one, at their first place.
-2. The words of a line are put in order of rarity. Two lines that are similar
-   enough must share one of their first, rarest words (the prefix), so lines
-   are listed under these words only. A word that is still frequent lists its
-   lines together with a further word of the prefix, which similar lines share
-   as well; this keeps lists short.
-3. In a list, lengths, the places of the shared word and the parity of hashed
+2. The words of a line are dealt by their hashes into small groups, and the groups
+   are put in order of rarity. A word by which two lines differ changes one group,
+   so lines that are similar enough share one of their first, rarest groups (the
+   prefix) and are listed under these only. Several rare words at once seldom
+   meet by chance, which keeps lists short however large the corpus is.
+3. In a list, lengths, the places of the shared group and the parity of hashed
    words rule out most pairs without a look at the words.
 4. Each line's most promising earlier line is verified first. Only lines for
    which it fails go through all their other candidates.
@@ -40,22 +40,30 @@ MIN_WORDS = 5
 MIN_BYTES = 40
 PERCENT = 80
 TABLE_BITS = 20
-FREQUENT = 200
+# Information of words is counted in this part of a bit.
+BIT_PARTS = 64
 BATCH_ENTRIES = 200_000
 # Lines of a list that are compared with each other in one group.
 TOGETHER = 5000
 SLOT_BITS = 16
 # 64-bit words of the parity bitmap by which lines without a match so far are compared.
-PARITY_WORDS = 8
+PARITY_WORDS = 4
+
+
+def word_hashes(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return mixed(PrefixHashes(block).ranges(starts, ends) + (ends - starts).astype(np.uint64))
+
+
+def table_entry(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
 class Lines:
     """Distinct words of the lines in a block of texts, sorted by line."""
 
-    def __init__(self, block: np.ndarray, offsets: np.ndarray, rarity: np.ndarray | None = None):
-        """With ``rarity``, words come in its order inside a line; short lines are left out."""
+    def __init__(self, block: np.ndarray, offsets: np.ndarray):
         starts, ends = words(block, offsets)
-        hashes = mixed(PrefixHashes(block).ranges(starts, ends) + (ends - starts).astype(np.uint64))
+        hashes = word_hashes(block, starts, ends)
         breaks = np.union1d(offsets[:-1], np.flatnonzero(block == 10) + 1)
         line = np.searchsorted(breaks, starts, side="right") - 1
         long = np.bincount(line, minlength=len(breaks)) >= MIN_WORDS
@@ -66,11 +74,6 @@ class Lines:
         fresh = np.ones(len(line), dtype=bool)
         fresh[1:] = (line[1:] != line[:-1]) | (hashes[1:] != hashes[:-1])
         line, hashes = line[fresh], hashes[fresh]
-        self.frequency = np.zeros(0)
-        if rarity is not None:
-            self.frequency = rarity[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)]
-            order = np.lexsort((hashes, self.frequency, line))
-            hashes, self.frequency = hashes[order], self.frequency[order]
         self.hashes = hashes
         self.first = np.flatnonzero(np.diff(line, prepend=-1))
         self.size = np.diff(self.first, append=len(line))
@@ -81,14 +84,14 @@ class Lines:
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many lines have a word of each entry of the frequency table."""
+    """How often words of each entry of the frequency table occur."""
     table = np.zeros(1 << TABLE_BITS, dtype=np.int64)
     for batch in batches:
         for _, offsets, block in text_blocks(batch, 1):
-            slots = (Lines(block, offsets).hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-            table += np.bincount(slots, minlength=len(table))
+            hashes = word_hashes(block, *words(block, offsets))
+            table += np.bincount(table_entry(hashes), minlength=len(table))
     used = np.flatnonzero(table)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["slot", "lines"])
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[used])], ["slot", "words"])
 
 
 def least_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -96,26 +99,64 @@ def least_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return -(-(a + b) * PERCENT // (100 + PERCENT))
 
 
-def list_keys(lines: Lines) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys under which lines are listed: (line, key, place of the first word)."""
-    size = np.repeat(lines.size, lines.size)
-    owner = np.repeat(np.arange(len(lines.size)), lines.size)
-    place = np.arange(len(owner)) - np.repeat(lines.first, lines.size)
-    # A partner shares all but this many words.
-    spare = size + -size * PERCENT // 100
-    # Very small sets are similar to equal ones only, which need no list.
-    entry = np.flatnonzero((place <= spare) & (size * 100 >= (size + 1) * PERCENT))
-    single = entry[lines.frequency[entry] <= FREQUENT]
-    paired = entry[lines.frequency[entry] > FREQUENT]
-    further = spare[paired] + 1 - place[paired]
-    first = np.repeat(paired, further)
-    second = first + 1 + np.arange(len(first)) - np.repeat(np.cumsum(further) - further, further)
-    pair = mixed(lines.hashes[first] * np.uint64(3) + mixed(lines.hashes[second]))
-    every = np.concatenate([single, first])
-    return owner[every], np.concatenate([lines.hashes[single], pair]), place[every]
-
-
-def describe_lines(rarity) -> object:
+def rarest(owner: np.ndarray, tokens: np.ndarray, weight: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``most[i] + 1`` rarest tokens of each line i: (line, token, place from 0)."""
+    order = np.lexsort((tokens, -weight, owner))
+    owner, tokens = owner[order], tokens[order]
+    count = np.bincount(owner, minlength=len(most))
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    first = place <= most[owner]
+    return owner[first], tokens[first], place[first]
+
+
+def list_keys(lines: Lines, information: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys under which lines are listed: (line, key, place of the group or word).
+
+    Similar lines must deal their words into equally many groups. The number
+    belongs to a range of sizes, from one power of two to the next; a line whose
+    partners may be in the next range is listed for that one as well.
+
+    If no group is equal, every group of both lines has a word by which they
+    differ, so both have few groups. Such lines are listed under their rarest
+    words too.
+    """
+    largest = lines.size * 100 // PERCENT
+    # No similar line differs by more words than this.
+    apart = (lines.size + largest) * (100 - PERCENT) // (100 + PERCENT)
+    level, reach = np.frexp(lines.size)[1], np.frexp(largest)[1]
+    weight = information[table_entry(lines.hashes)]
+    found = []
+    for step in (0, 1):
+        # Very small sets are similar to equal ones only, which need no list.
+        used = (level + step <= reach) & (largest > lines.size)
+        line = np.repeat(np.flatnonzero(used), lines.size[used])
+        own = np.repeat(used, lines.size)
+        hashes, bits = lines.hashes[own], weight[own]
+        if not len(line):
+            continue
+        # Somewhat more groups than the largest lines of the range can differ by.
+        groups = 3 * ((1 << (level + step).astype(np.int64)) - 1) // 10 + 1
+        # Words are sorted by hash, so those of a group stand together.
+        group = (hashes >> np.uint64(32)) * groups[line].astype(np.uint64) >> np.uint64(32)
+        start = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(group, prepend=group[:1]) != 0))
+        tokens = np.add.reduceat(mixed(hashes), start)
+        few = (np.bincount(line[start], minlength=len(used)) <= apart)[line]
+        for kind, parts in enumerate(
+            (
+                rarest(line[start], tokens, np.add.reduceat(bits, start), apart),
+                rarest(line[few], hashes[few], bits[few], apart),
+            )
+        ):
+            owner, token, place = parts
+            salt = (2 * (level[owner] + step) + kind).astype(np.uint64)
+            found.append((owner, mixed(token + mixed(salt)), place))
+    if not found:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    owner, keys, places = map(np.concatenate, zip(*found, strict=True))
+    return owner, keys, places
+
+
+def describe_lines(information) -> object:
     """A function over batches of (doc_id, text) that describes every line that is not short."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,11 +165,11 @@ def describe_lines(rarity) -> object:
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for first, offsets, block in text_blocks(batch, 1):
-                lines = Lines(block, offsets, rarity.value)
+                lines = Lines(block, offsets)
                 if not len(lines.size):
                     continue
                 content = np.add.reduceat(mixed(lines.hashes), lines.first)
-                bit, word = np.uint64(1) << (lines.hashes & np.uint64(63)), lines.hashes >> np.uint64(6) & np.uint64(7)
+                bit, word = np.uint64(1) << (lines.hashes & np.uint64(63)), lines.hashes >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
                 wide = np.stack(
                     [np.bitwise_xor.reduceat(np.where(word == w, bit, 0), lines.first) for w in range(PARITY_WORDS)], axis=1
                 )
@@ -137,7 +178,7 @@ def describe_lines(rarity) -> object:
                 values, firsts = np.unique(content, return_index=True)
                 fresh[[i for value, i in zip(values.tolist(), firsts.tolist(), strict=True) if value not in seen]] = True
                 seen.update(values.tolist())
-                owner, keys, places = list_keys(lines)
+                owner, keys, places = list_keys(lines, information.value)
                 listed = fresh[owner]
                 owner, keys, places = owner[listed], keys[listed], places[listed]
                 order = np.argsort(owner, kind="stable")
@@ -255,10 +296,11 @@ def promising_pairs(every: bool) -> object:
             while len(later := later[later >= step]) and len(later := later[key[later] == key[later - step]]):
                 earlier = later - step
                 need = least_overlap(size[later], size[earlier])
-                left = np.minimum(size[later] - place[later], size[earlier] - place[earlier])
+                # Groups before the first shared one differ, each by a word or more.
+                before = np.maximum(place[later], place[earlier])
                 apart = np.bitwise_count(parity[later] ^ parity[earlier]).astype(np.int64)
                 most = size[later] + size[earlier] - 2 * need
-                good = (left >= need) & (apart <= most) & listed[earlier]
+                good = (before <= most) & (apart <= most) & listed[earlier]
                 a, b, apart, most = later[good], earlier[good], apart[good], most[good]
                 if every:
                     close = np.bitwise_count(wide[a] ^ wide[b]).sum(axis=1, dtype=np.int64) <= most
@@ -326,13 +368,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines with words.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    counts = rows.mapInArrow(count_words, "slot long, lines long").groupBy("slot").agg(F.sum("lines").alias("lines"))
+    counts = rows.mapInArrow(count_words, "slot long, words long").groupBy("slot").agg(F.sum("words").alias("words"))
     table = counts.toArrow()
-    rarity = np.zeros(1 << TABLE_BITS, dtype=np.int64)
-    rarity[table["slot"].to_numpy()] = table["lines"].to_numpy()
+    often = np.zeros(1 << TABLE_BITS, dtype=np.int64)
+    often[table["slot"].to_numpy()] = table["words"].to_numpy()
     # Rare words fill all entries alike; what is above that comes from frequent ones.
-    rarity = np.maximum(0, rarity - int(np.median(rarity)))
-    shared = docs.sparkSession.sparkContext.broadcast(np.minimum(rarity, 2**31 - 1).astype(np.int32))
+    often = np.maximum(1, often - int(np.median(often)))
+    information = np.round(BIT_PARTS * np.log2(often.sum() / often)).astype(np.int32)
+    shared = docs.sparkSession.sparkContext.broadcast(information)
     schema = (
         "doc_id long, line long, size long, content long, parity long, wide array<long>, "
         "entries array<struct<key: long, place: int>>"
