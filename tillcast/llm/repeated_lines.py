@@ -27,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -426,6 +427,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+@F.pandas_udf("string")
+def other_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
+    """Texts without the lines numbered in ``gone``, in time that grows with the text alone."""
+
+    def left(text: str | None, numbers: np.ndarray | None) -> str | None:
+        if text is None or numbers is None:
+            return text
+        leave = set(numbers.tolist())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in leave)
+
+    return pd.Series([left(*row) for row in zip(texts, gone, strict=True)], dtype=object)
+
+
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_removed_lines``.
 
@@ -434,10 +448,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     kept = docs.drop("n_removed_lines").join(gone, "doc_id", "left")
-    left = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("_gone", i.cast("long")))
+    left = other_lines(F.when(F.col("_gone").isNotNull(), F.col("text")), "_gone")
     return kept.select(
         *(
-            F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text") if c == "text" else c
+            F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else c
             for c in docs.columns
             if c != "n_removed_lines"
         ),
