@@ -427,7 +427,6 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
 def other_lines(texts: pd.Series, gone: pd.Series) -> pd.Series:
     """Texts without the lines numbered in ``gone``, in time that grows with the text alone."""
 
@@ -448,7 +447,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     gone = repeated_lines(docs).groupBy("doc_id").agg(F.collect_set("line").alias("_gone"))
     kept = docs.drop("n_removed_lines").join(gone, "doc_id", "left")
-    left = other_lines(F.when(F.col("_gone").isNotNull(), F.col("text")), "_gone")
+    left = F.pandas_udf(other_lines, "string")(F.when(F.col("_gone").isNotNull(), F.col("text")), "_gone")
     return kept.select(
         *(
             F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left).alias("text") if c == "text" else c
