@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -225,6 +226,16 @@ def test_similar_lines_share_a_key_within_the_places_allowed():
         assert similar > 200
 
 
+@pytest.mark.parametrize("rows", [1, 2, 7, 1000])
+def test_lists_of_one_word_set_are_left_out(rows):
+    draw = random.Random(5)
+    entries = sorted((draw.randrange(60), draw.randrange(3)) for _ in range(120))
+    table = pa.table({"key": [k for k, _ in entries], "content": [c for _, c in entries], "place": [0] * len(entries)})
+    found = [(r["key"], r["content"]) for b in repeated_lines.shared_lists(table.to_batches(rows)) for r in b.to_pylist()]
+    sets = set(entries)
+    assert found == sorted(e for e in sets if sum(k == e[0] for k, _ in sets) > 1)
+
+
 def test_repeated_lines_equal_all_pairs(spark, texts, empty):
     draw = random.Random(2)
     base = [sentence(draw, n) for n in (5, 9, 14, 30, 60)]

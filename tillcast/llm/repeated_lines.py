@@ -7,7 +7,8 @@ Lines are compared as sets of words, exactly, by a set-similarity join:
    are put in order of rarity. A word by which two lines differ changes one group,
    so lines that are similar enough share one of their first, rarest groups (the
    prefix) and are listed under these only. Several rare words at once seldom
-   meet by chance, which keeps lists short however large the corpus is.
+   meet by chance, which keeps lists short however large the corpus is. Most lists
+   hold one line only; a narrow shuffle finds the others.
 3. In a list, lengths, the places of the shared group and the parity of hashed
    words rule out most pairs without a look at the words.
 4. Each line's most promising earlier line is verified first. Only lines for
@@ -47,8 +48,6 @@ BATCH_ENTRIES = 200_000
 # Lines of a list that are compared with each other in one group.
 TOGETHER = 5000
 SLOT_BITS = 16
-# 64-bit words of the parity bitmap by which lines without a match so far are compared.
-PARITY_WORDS = 4
 
 
 def word_hashes(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -170,11 +169,8 @@ def describe_lines(information) -> object:
                 if not len(lines.size):
                     continue
                 content = np.add.reduceat(mixed(lines.hashes), lines.first)
-                bit, word = np.uint64(1) << (lines.hashes & np.uint64(63)), lines.hashes >> np.uint64(6) & np.uint64(PARITY_WORDS - 1)
-                wide = np.stack(
-                    [np.bitwise_xor.reduceat(np.where(word == w, bit, 0), lines.first) for w in range(PARITY_WORDS)], axis=1
-                )
-                parity = np.bitwise_xor.reduce(wide, axis=1)
+                # Bits of the parity of words by their hashes: similar sets differ in few.
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (lines.hashes & np.uint64(63)), lines.first)
                 fresh = np.zeros(len(content), dtype=bool)
                 values, firsts = np.unique(content, return_index=True)
                 fresh[[i for value, i in zip(values.tolist(), firsts.tolist(), strict=True) if value not in seen]] = True
@@ -194,24 +190,37 @@ def describe_lines(information) -> object:
                         pa.array(lines.size),
                         pa.array(content.view(np.int64)),
                         pa.array(parity.view(np.int64)),
-                        pa.FixedSizeListArray.from_arrays(pa.array(wide.ravel().view(np.int64)), PARITY_WORDS).cast(
-                            pa.list_(pa.int64())
-                        ),
                         pa.ListArray.from_arrays(pa.array(bounds), entries),
                     ],
-                    ["doc_id", "line", "size", "content", "parity", "wide", "entries"],
+                    ["doc_id", "line", "size", "content", "parity", "entries"],
                 )
 
     return describe
 
 
-def first_of_each(table: pa.Table) -> pa.Table:
-    """The first entry of each word set in each list."""
-    key, content = table["key"].to_numpy(), table["content"].to_numpy()
-    order = np.lexsort((np.arange(len(key)), content, key))
-    fresh = np.ones(len(key), dtype=bool)
-    fresh[1:] = (key[order[1:]] != key[order[:-1]]) | (content[order[1:]] != content[order[:-1]])
-    return table.take(pa.array(np.sort(order[fresh])))
+def shared_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries (key, content, place), sorted by key and content, of the lists with more than one word set."""
+    # The last entry waits for the next batch, which may hold more of its list.
+    waiting: list[pa.RecordBatch] = []
+    follows = False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([*waiting, batch])
+        key, content = table["key"].to_numpy(), table["content"].to_numpy()
+        fresh = np.ones(len(key), dtype=bool)
+        fresh[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
+        own = np.flatnonzero(fresh)
+        same = key[own[1:]] == key[own[:-1]]
+        shared = np.zeros(len(own), dtype=bool)
+        shared[0] = follows
+        shared[1:] |= same
+        shared[:-1] |= same
+        follows = bool(shared[-1])
+        yield from table.take(pa.array(own[:-1][shared[:-1]])).to_batches()
+        waiting = table.take(pa.array(own[-1:])).combine_chunks().to_batches()
+    if follows:
+        yield from waiting
 
 
 def long_lists(entries: DataFrame) -> list[tuple[int, int]]:
@@ -277,11 +286,9 @@ def promising_pairs(every: bool) -> object:
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in map(first_of_each, whole_groups(batches, "key", BATCH_ENTRIES)):
+        for table in whole_groups(batches, "key", BATCH_ENTRIES):
             key, size, place = (table[c].to_numpy().astype(np.int64) for c in ("key", "size", "place"))
             content, parity = table["content"].to_numpy(), table["parity"].to_numpy().view(np.uint64)
-            if every:
-                wide = table["wide"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_WORDS)
             best, choice, count = np.full(len(key), 255), np.full(len(key), -1), np.zeros(len(key), dtype=np.int64)
 
             def chosen(a: np.ndarray, b: np.ndarray, content=content, count=count) -> pa.RecordBatch:
@@ -304,8 +311,7 @@ def promising_pairs(every: bool) -> object:
                 good = (before <= most) & (apart <= most) & listed[earlier]
                 a, b, apart, most = later[good], earlier[good], apart[good], most[good]
                 if every:
-                    close = np.bitwise_count(wide[a] ^ wide[b]).sum(axis=1, dtype=np.int64) <= most
-                    found.append((a[close], b[close]))
+                    found.append((a, b))
                     waiting += len(found[-1][0])
                     if waiting >= BATCH_ENTRIES:
                         yield chosen(*map(np.concatenate, zip(*found, strict=True)))
@@ -347,7 +353,7 @@ def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def verified(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (later, earlier) whose word sets are similar enough."""
     used = pairs.select(F.col("later").alias("content")).union(pairs.select("earlier")).distinct()
-    wanted = places.join(used, "content").select("content", "first.*")
+    wanted = places.join(used, "content").select("content", "first.doc_id", "first.line")
     by_text = wanted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     texts = size_checked_join(docs, by_text, "doc_id", "inner").select("doc_id", "text", "lines")
     sets = texts.mapInArrow(word_sets, "doc_id long, line long, words array<long>").join(wanted, ["doc_id", "line"])
@@ -377,20 +383,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     often = np.maximum(1, often - int(np.median(often)))
     information = np.round(BIT_PARTS * np.log2(often.sum() / often)).astype(np.int32)
     shared = docs.sparkSession.sparkContext.broadcast(information)
-    schema = (
-        "doc_id long, line long, size long, content long, parity long, wide array<long>, "
-        "entries array<struct<key: long, place: int>>"
-    )
+    schema = "doc_id long, line long, size long, content long, parity long, entries array<struct<key: long, place: int>>"
     lines = stored(rows.mapInArrow(describe_lines(shared), schema), "lines")
 
-    place = F.struct("doc_id", "line")
-    places = stored(lines.groupBy("content").agg(F.min(place).alias("first"), F.count("*").alias("copies")), "first-lines")
-    # A partition lists a set where it reads it first, which need not be its first place.
-    moved = places.where("copies > 1").select("content", "first")
-    placed = size_checked_join(lines.where(F.size("entries") > 0), moved, "content", "left")
-    placed = placed.withColumn("first", F.coalesce("first", place))
-    listed = ("first.doc_id", "first.line", "size", "content", "parity")
-    entries = placed.select(*listed, F.inline("entries"))
+    first = F.min(F.struct("doc_id", "line", "size", "parity")).alias("first")
+    places = stored(lines.groupBy("content").agg(first), "first-lines")
+    narrow = lines.select("content", F.inline("entries")).select("key", "content", "place")
+    narrow = narrow.repartition("key").sortWithinPartitions("key", "content")
+    shared_keys = narrow.mapInArrow(shared_lists, "key long, content long, place int")
+    listed = ("first.doc_id", "first.line", "first.size", "content", "first.parity", "key", "place")
+    entries = stored(shared_keys.join(places, "content").select(*listed), "line-lists")
     pair = "later long, earlier long, candidates long"
 
     def candidates(table: DataFrame, every: bool) -> DataFrame:
@@ -411,8 +413,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
             break
         asked = unsure.select(F.col("later").alias("content"), F.lit(True).alias("asked"))
         asking = size_checked_join(entries, asked.select("content"), "content", "left_semi")
-        wider = placed.select(*listed, *["wide"] * every, F.inline("entries"))
-        wider = size_checked_join(wider, asking.select("key").distinct(), "key", "left_semi")
+        wider = size_checked_join(entries, asking.select("key").distinct(), "key", "left_semi")
         wider = size_checked_join(wider, asked, "content", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
         rest = candidates(across_parts(wider, lists, long_lists(asking) if lists else []), every)
         rest = stored(rest.select("later", "earlier").distinct(), "line-candidates")
@@ -420,9 +421,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     similar = near.select(F.col("later").alias("content")).distinct().withColumn("similar", F.lit(True))
     return (
         lines.select("doc_id", "line", "content")
-        .join(places, "content")
+        .join(places.select("content", "first"), "content")
         .join(similar, "content", "left")
-        .where(F.col("similar") | (place != F.col("first")))
+        .where(F.col("similar") | (F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") != F.col("first.line")))
         .select("doc_id", "line")
     )
 
