@@ -330,34 +330,34 @@ def promising_pairs(every: bool) -> object:
 
 
 def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of every line of (doc_id, text, lines) whose number is in ``lines``."""
+    """The word hashes of every line of (text, contents) whose word set is in ``contents``."""
     for batch in batches:
-        ids = batch.column(0)
-        for first, offsets, block in text_blocks(batch, 1):
+        for first, offsets, block in text_blocks(batch, 0):
             lines = Lines(block, offsets)
-            wanted = [set(batch.column(2)[first + i].as_py()) for i in range(len(offsets) - 1)]
-            rows = [i for i in range(len(lines.size)) if int(lines.number[i]) in wanted[lines.text[i]]]
+            if not len(lines.size):
+                continue
+            contents = np.add.reduceat(mixed(lines.hashes), lines.first).view(np.int64)
+            wanted = [set(batch.column(1)[first + i].as_py()) for i in range(len(offsets) - 1)]
+            rows = []
+            for i, (text, content) in enumerate(zip(lines.text.tolist(), contents.tolist(), strict=True)):
+                # A line that a text repeats is given once.
+                if content in wanted[text]:
+                    wanted[text].remove(content)
+                    rows.append(i)
             values = [lines.hashes[lines.first[i] : lines.first[i] + lines.size[i]] for i in rows]
             bounds = np.cumsum([0, *map(len, values)], dtype=np.int32)
             flat = np.concatenate([np.zeros(0, dtype=np.uint64), *values]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    ids.take(pa.array([first + int(lines.text[i]) for i in rows], pa.int64())),
-                    pa.array([int(lines.number[i]) for i in rows], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat)),
-                ],
-                ["doc_id", "line", "words"],
-            )
+            found = pa.array(contents[np.array(rows, dtype=np.int64)])
+            yield pa.RecordBatch.from_arrays([found, pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], ["content", "words"])
 
 
 def verified(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of ``pairs`` (later, earlier) whose word sets are similar enough."""
     used = pairs.select(F.col("later").alias("content")).union(pairs.select("earlier")).distinct()
-    wanted = places.join(used, "content").select("content", "first.doc_id", "first.line")
-    by_text = wanted.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    texts = size_checked_join(docs, by_text, "doc_id", "inner").select("doc_id", "text", "lines")
-    sets = texts.mapInArrow(word_sets, "doc_id long, line long, words array<long>").join(wanted, ["doc_id", "line"])
-    sets = stored(sets.select("content", "words"), "line-words")
+    wanted = places.join(used, "content").select("content", "first.doc_id")
+    by_text = wanted.groupBy("doc_id").agg(F.collect_list("content").alias("contents"))
+    texts = size_checked_join(docs, by_text, "doc_id", "inner").select("text", "contents")
+    sets = stored(texts.mapInArrow(word_sets, "content long, words array<long>"), "line-words")
     sides = [sets.select(F.col("content").alias(x), F.col("words").alias(f"words_{x}")) for x in ("later", "earlier")]
     both = pairs.join(sides[0], "later").join(sides[1], "earlier")
     shared = F.size(F.array_intersect("words_later", "words_earlier"))
