@@ -120,6 +120,35 @@ def test_mix_meets_targets(docs, texts, empty):
         assert abs(taken[source] - target) <= 1
     assert mixing.mix_sources(empty).count() == 0
     assert mixing.mixed_documents(docs).columns == docs.columns
+    for r in rows:
+        part = r["taken"] > r["passes"] * r["size"]
+        assert len(r["shards"]) == (r["passes"] + part if r["taken"] else 0)
+        assert all(0 <= shard < mixing.SHARDS for shard in r["shards"])
+    assert {shard for r in rows for shard in r["shards"]} == set(range(mixing.SHARDS))
+
+
+def test_quotas_decide_the_mix(docs, monkeypatch):
+    def words(rows):
+        taken: Counter = Counter()
+        for r in rows:
+            taken[r["source"]] += r["taken"]
+        return taken
+
+    before = words(mixing.mix_sources(docs).collect())
+    dealt = mixing.block_quotas
+
+    def changed(targets):
+        """Half of the blocks of one source, all of them in shard 3."""
+        half = F.when(F.col("_source") == "=s0", F.col("blocks") / 2).otherwise(F.col("blocks")).cast("long")
+        shard = F.when(F.col("_source") == "=s0", 3).otherwise(F.col("shard")).cast("long")
+        return dealt(targets).select("_source", shard.alias("shard"), half.alias("blocks"))
+
+    monkeypatch.setattr(mixing, "block_quotas", changed)
+    rows = mixing.mix_sources(docs).collect()
+    after = words(rows)
+    assert abs(2 * after["s0"] - before["s0"]) <= 4 and before["s0"] > 100
+    assert all(after[s] == before[s] for s in before if s != "s0")
+    assert {shard for r in rows if r["source"] == "s0" for shard in r["shards"]} == {3}
 
 
 def test_quality_measures(docs, texts, empty):

@@ -7,9 +7,9 @@ apportioned by Sainte-Lague: each block goes to the source with the highest
 quotient of its target and an odd number (1, 3, 5, ...), dealt out to the output
 shards in turn, so every shard has a whole number of blocks of each source.
 
-Inside a source, documents are put in a seeded random order and cut into its
-blocks. Whole passes over the source are taken first, then a seeded run of
-neighbouring blocks.
+Inside a source, documents are put in a seeded random order and cut into blocks.
+The mix goes through them from a seeded block on, round and round, until the
+source's quota is reached, and gives each shard its own quota of them in turn.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 WORD_GAPS = r"[\x20\x09-\x0D]+"
 SHARDS = 16
-BLOCKS_PER_SHARD = 256
+# So many that a quota of whole blocks stays near its target; a block of a small corpus is less than a word.
+BLOCKS_PER_SHARD = 4096
 # Parts of a source's random order whose sums are added up separately.
 CHUNK_BITS = 12
 
@@ -104,11 +105,13 @@ def mix_sources(
     uses of it, repeats counted; it is never above ``repeats`` times the size.
     ``first_word`` tells where the part starts that is used once more than the
     rest (``taken`` - ``passes`` * ``size`` words, running on from the last word
-    to the first). The words taken of a source add up to its target, rounded.
+    to the first). ``shards`` has the output shard of each use, that of the part
+    last. The words taken of a source add up to its quota of blocks, which is
+    within about a block of its target.
     Columns of these names in ``docs`` are replaced. Null texts have no words;
     a null source is a source. Repeated rows are mixed like other rows.
     """
-    made = ("size", "source_size", "target", "taken", "passes", "first_word")
+    made = ("size", "source_size", "target", "taken", "passes", "first_word", "shards")
     rows = (
         docs.drop(*made)
         .withColumn("size", word_count(F.col("text")))
@@ -123,17 +126,21 @@ def mix_sources(
         F.first("source").alias("source"), F.sum("words").alias("source_size")
     )
     targets = source_targets(by_source, weights, share, repeats)
-    quotas = block_quotas(targets).groupBy("_source").agg(F.sum("blocks").alias("blocks"))
-    block = F.greatest(F.lit(1.0), F.col("target") / F.coalesce("blocks", F.lit(1)))
+    # A source's blocks go to the shards in order; these are the block numbers where each shard's share ends.
+    ends = [F.sum(F.when(F.col("shard") <= shard, F.col("blocks")).otherwise(0)) for shard in range(SHARDS)]
+    quotas = block_quotas(targets).groupBy("_source").agg(F.sum("blocks").alias("blocks"), F.array(*ends).alias("_ends"))
+    block = F.col("_block")
     plan = (
-        targets.join(quotas, "_source", "left")
-        .withColumn("_words", F.round("target").cast("long"))
+        targets.withColumn("_block", F.sum("target").over(Window.partitionBy()) / (SHARDS * BLOCKS_PER_SHARD))
+        .join(quotas, "_source", "left")
+        .withColumn("_words", F.least(F.round(F.coalesce("blocks", F.lit(0)) * block).cast("long"), F.col("source_size") * repeats))
         .withColumn("passes", F.coalesce(F.expr("try_divide(_words - _words % source_size, source_size)"), F.lit(0)))
         .withColumn("passes", F.col("passes").cast("long"))
         .withColumn("_more", F.col("_words") - F.col("passes") * F.col("source_size"))
-        .withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.col("source_size") / block)))
+        .withColumn("_blocks", F.greatest(F.lit(1), F.ceil(F.expr("try_divide(source_size, _block)"))))
         .withColumn("_from", F.floor(F.pmod(F.xxhash64(F.lit(seed), "_source"), "_blocks") * block))
-        .select("_source", "source_size", "target", "passes", "_more", "_from")
+        .withColumn("_from", F.least("_from", F.greatest(F.lit(0), F.col("source_size") - 1)))
+        .select("_source", "source_size", "target", "passes", "_more", "_from", "_block", "_ends")
     )
     starts = chunks.select(
         "_source",
@@ -148,11 +155,23 @@ def mix_sources(
     straight = F.greatest(F.lit(0), F.least(end, stop) - F.greatest("_at", "_from"))
     around = F.greatest(F.lit(0), F.least(end, stop - F.col("source_size")) - F.col("_at"))
     first = F.when(straight > 0, F.greatest(F.lit(0), F.col("_from") - F.col("_at"))).otherwise(F.lit(0))
+    part = F.col("taken") > F.col("passes") * F.col("size")
+    # A use starts this many words after the block that the mix begins with.
+    word = F.col("_at") + F.when(part, F.col("first_word")).otherwise(0) - F.col("_from")
+    since = F.pmod(word, F.greatest(F.lit(1), F.col("source_size")))
+
+    def shard_of_use(use: Column) -> Column:
+        number = F.floor((use * F.col("source_size") + since) / F.col("_block"))
+        return F.size(F.filter("_ends", lambda end: end <= number))
+
+    uses = F.when(F.col("taken") > 0, F.col("passes") + F.when(part, 1).otherwise(0)).otherwise(0)
+    numbers = F.filter(F.sequence(F.lit(0), F.lit(repeats)).cast("array<long>"), lambda use: use < uses)
     return (
         rows.join(starts, ["_source", "_chunk"])
         .withColumn("_at", start)
         .withColumn("taken", F.col("passes") * F.col("size") + straight + around)
         .withColumn("first_word", first)
+        .withColumn("shards", F.transform(numbers, shard_of_use))
         .select(*rows.columns[:-4], *made)
     )
 
