@@ -12,7 +12,8 @@ Lines are compared as sets of words, exactly, by a set-similarity join:
 3. In a list, lengths, the places of the shared group and the parity of hashed
    words rule out most pairs without a look at the words.
 4. Each line's most promising earlier line is verified first. Only lines for
-   which it fails go through all their other candidates.
+   which it fails go through all their other candidates. Sketches of 512 bits
+   rule out most wrong pairs of long lines before their words are compared.
 
 Lines made from one template share all their keys, so a list can hold a large part
 of the corpus. Long lists are dealt in parts: lines are first compared inside
@@ -34,8 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.hashing import PrefixHashes, mixed, text_blocks, whole_groups, words
-from tillcast.llm.storage import stored
-from tillcast.operators.joins import size_checked_join
+from tillcast.llm.storage import recorded_tables, remove_tables, stored, stored_join
 
 # Lines below both are short: they are alike by chance.
 MIN_WORDS = 5
@@ -48,6 +48,8 @@ BATCH_ENTRIES = 200_000
 # Lines of a list that are compared with each other in one group.
 TOGETHER = 5000
 SLOT_BITS = 16
+# Words of 64 bits in the sketch of a word set.
+SKETCH_WORDS = 8
 
 
 def word_hashes(block: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -329,8 +331,15 @@ def promising_pairs(every: bool) -> object:
     return pairs
 
 
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """The parity of the words on each of many bits. Two sets differ in no more bits than words."""
+    bit = (hashes & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64)
+    odd = np.bincount(bit, minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of every line of (text, contents) whose word set is in ``contents``."""
+    """The word hashes of every line of (text, contents) whose word set is in ``contents``, and their sketch."""
     for batch in batches:
         for first, offsets, block in text_blocks(batch, 0):
             lines = Lines(block, offsets)
@@ -348,21 +357,41 @@ def word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bounds = np.cumsum([0, *map(len, values)], dtype=np.int32)
             flat = np.concatenate([np.zeros(0, dtype=np.uint64), *values]).view(np.int64)
             found = pa.array(contents[np.array(rows, dtype=np.int64)])
-            yield pa.RecordBatch.from_arrays([found, pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], ["content", "words"])
+            bits = np.concatenate([np.zeros(0, dtype=np.int64), *map(sketch, values)])
+            sketches = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * SKETCH_WORDS), pa.array(bits))
+            sets = pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))
+            yield pa.RecordBatch.from_arrays([found, sketches, sets], ["content", "sketch", "words"])
 
 
 def verified(pairs: DataFrame, places: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (later, earlier) whose word sets are similar enough."""
+    """Those of ``pairs`` (later, earlier) whose word sets are similar enough, as a stored table."""
     used = pairs.select(F.col("later").alias("content")).union(pairs.select("earlier")).distinct()
     wanted = places.join(used, "content").select("content", "first.doc_id")
     by_text = wanted.groupBy("doc_id").agg(F.collect_list("content").alias("contents"))
-    texts = size_checked_join(docs, by_text, "doc_id", "inner").select("text", "contents")
-    sets = stored(texts.mapInArrow(word_sets, "content long, words array<long>"), "line-words")
-    sides = [sets.select(F.col("content").alias(x), F.col("words").alias(f"words_{x}")) for x in ("later", "earlier")]
-    both = pairs.join(sides[0], "later").join(sides[1], "earlier")
-    shared = F.size(F.array_intersect("words_later", "words_earlier"))
-    union = F.size("words_later") + F.size("words_earlier") - shared
-    return both.where(shared * 100 >= union * PERCENT).select("later", "earlier")
+    with recorded_tables() as spent:
+        texts = stored_join(docs, by_text, "doc_id", "inner", "lines-wanted").select("text", "contents")
+        found = texts.mapInArrow(word_sets, "content long, sketch array<long>, words array<long>")
+        sets = stored(found, "line-words")
+
+        def with_both(table: DataFrame, value: Column) -> DataFrame:
+            for side in ("later", "earlier"):
+                table = table.join(sets.select(F.col("content").alias(side), value.alias(f"{side}_value")), side)
+            return table
+
+        sizes = with_both(pairs, F.struct("sketch", F.size("words").alias("size")))
+        total = F.col("later_value.size") + F.col("earlier_value.size")
+        bits = F.zip_with("later_value.sketch", "earlier_value.sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        apart = F.aggregate(bits, F.lit(0), lambda n, b: n + b)
+        # Similar sets differ in at most this share of their words.
+        close = sizes.where(apart * (100 + PERCENT) <= total * (100 - PERCENT)).select("later", "earlier")
+        # Repeated rows of a document give their lines, and so their pairs, again.
+        both = with_both(stored(close.distinct(), "close-lines"), F.col("words"))
+        shared = F.size(F.array_intersect("later_value", "earlier_value"))
+        union = F.size("later_value") + F.size("earlier_value") - shared
+        similar = both.where(shared * 100 >= union * PERCENT).select("later", "earlier").distinct()
+    result = stored(similar, "similar-lines")
+    remove_tables(docs.sparkSession, spent)
+    return result
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -384,7 +413,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     information = np.round(BIT_PARTS * np.log2(often.sum() / often)).astype(np.int32)
     shared = docs.sparkSession.sparkContext.broadcast(information)
     schema = "doc_id long, line long, size long, content long, parity long, entries array<struct<key: long, place: int>>"
-    lines = stored(rows.mapInArrow(describe_lines(shared), schema), "lines")
+    with recorded_tables() as described:
+        lines = stored(rows.mapInArrow(describe_lines(shared), schema), "lines")
 
     first = F.min(F.struct("doc_id", "line", "size", "parity")).alias("first")
     places = stored(lines.groupBy("content").agg(first), "first-lines")
@@ -393,6 +423,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     shared_keys = narrow.mapInArrow(shared_lists, "key long, content long, place int")
     listed = ("first.doc_id", "first.line", "first.size", "content", "first.parity", "key", "place")
     entries = stored(shared_keys.join(places, "content").select(*listed), "line-lists")
+    # Entries of lists with one line take most of the table; the rest is kept without them.
+    numbers = stored(lines.select("doc_id", "line", "content"), "line-numbers")
+    remove_tables(docs.sparkSession, described)
     pair = "later long, earlier long, candidates long"
 
     def candidates(table: DataFrame, every: bool) -> DataFrame:
@@ -401,7 +434,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     lists = long_lists(entries)
     likely = stored(candidates(inside_parts(entries, lists), every=False), "line-candidates")
-    near = stored(verified(likely.select("later", "earlier").distinct(), places, rows), "similar-lines")
+    near = verified(likely.select("later", "earlier").distinct(), places, rows)
     # A line whose best candidates failed may still match another one, and a line of a long list one in another part.
     unsure = likely.groupBy("later").agg(F.max("candidates").alias("most")).where("most > 1").select("later")
     if lists:
@@ -412,16 +445,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         if unsure.isEmpty():
             break
         asked = unsure.select(F.col("later").alias("content"), F.lit(True).alias("asked"))
-        asking = size_checked_join(entries, asked.select("content"), "content", "left_semi")
-        wider = size_checked_join(entries, asking.select("key").distinct(), "key", "left_semi")
-        wider = size_checked_join(wider, asked, "content", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
+        asking = entries.join(unsure.select(F.col("later").alias("content")), "content", "left_semi")
+        wider = stored_join(entries, asking.select("key").distinct(), "key", "left_semi", "lists-asked")
+        wider = wider.join(asked, "content", "left").withColumn("asked", F.coalesce("asked", F.lit(False)))
         rest = candidates(across_parts(wider, lists, long_lists(asking) if lists else []), every)
         rest = stored(rest.select("later", "earlier").distinct(), "line-candidates")
         near = near.union(verified(rest, places, rows))
     similar = near.select(F.col("later").alias("content")).distinct().withColumn("similar", F.lit(True))
     return (
-        lines.select("doc_id", "line", "content")
-        .join(places.select("content", "first"), "content")
+        numbers.join(places.select("content", "first"), "content")
         .join(similar, "content", "left")
         .where(F.col("similar") | (F.col("doc_id") != F.col("first.doc_id")) | (F.col("line") != F.col("first.line")))
         .select("doc_id", "line")
