@@ -49,3 +49,11 @@ def test_formats_round_trip(spark, scratch):
         files.write_format(lines, path, fmt)
         back = files.read_format(spark, path, fmt, schemas.INVOICE_LINES if fmt == "json" else None)
         assert sorted(back.select(*schemas.LINE_COLUMNS).collect(), key=repr) == sorted(lines.collect(), key=repr), fmt
+
+
+def test_json_copies_are_compressed(spark, scratch):
+    lines = spark.range(20_000).selectExpr("'made-up item' AS description", "id AS quantity", "'France' AS country")
+    files.write_format(lines, scratch, "json")
+    size = sum(os.path.getsize(os.path.join(scratch, name)) for name in os.listdir(scratch))
+    assert size < 20_000 * 20  # each row takes over 60 bytes as plain text
+    assert files.read_format(spark, scratch, "json", lines.schema).exceptAll(lines).count() == 0

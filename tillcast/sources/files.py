@@ -7,7 +7,8 @@
   unquoted field is null. Multi-line parsing skips only the first line of each
   file, so a repeated header line inside a file stays a data row.
 * Parquet, ORC and JSON: each brings its own schema; JSON, which carries no
-  types, is read with a declared schema and full microsecond timestamps.
+  types, is read with a declared schema and full microsecond timestamps. JSON
+  repeats every column name in every row, so its files are compressed.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from pyspark.sql import types as T
 # Text layout of timestamps without time zone in JSON files, to the microsecond.
 JSON_TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A compressed JSON file is read by one task, so its rows are bounded.
+JSON_ROWS_PER_FILE = 1_000_000
+
 
 def column_name(header: str) -> str:
     """Header text as a column name: runs of white space become one underscore."""
@@ -62,5 +66,10 @@ def write_format(df: DataFrame, path: str, fmt: str) -> None:
     """Write ``df`` in ``fmt`` so :func:`read_format` reads back the same rows."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "json":
-        writer = writer.option("timestampNTZFormat", JSON_TIMESTAMP_NTZ_FORMAT).option("ignoreNullFields", False)
+        writer = (
+            writer.option("timestampNTZFormat", JSON_TIMESTAMP_NTZ_FORMAT)
+            .option("ignoreNullFields", False)
+            .option("compression", "gzip")
+            .option("maxRecordsPerFile", JSON_ROWS_PER_FILE)
+        )
     writer.save(path)
