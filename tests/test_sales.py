@@ -6,8 +6,11 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from tillcast.operators import baskets as sets_of
 from tillcast.operators.sales import frequent_baskets
 
 
@@ -30,3 +33,13 @@ def test_frequent_baskets_equal_counting_all_sets(spark, invoices):
 
 def test_no_invoices_have_no_baskets(spark):
     assert frequent_baskets(spark.createDataFrame([("C1", "A")], "invoice string, stock_code string")).count() == 0
+
+
+def test_a_task_returns_one_count_for_each_candidate_however_many_baskets_it_reads():
+    # Made-up baskets of the items 0, 1 and 2.
+    batch = pa.RecordBatch.from_pydict({"items": pa.array([[0, 1], [1, 2], [0, 1, 2]], pa.list_(pa.int32()))})
+    singles = np.array([[0], [1], [2]])
+    pairs = sets_of._joined(singles)
+    assert pairs.tolist() == [[0, 1], [0, 2], [1, 2]]
+    (counts,) = sets_of._counting(singles, pairs)(iter([batch] * 1000))
+    assert counts.to_pydict() == {"candidate": [0, 1, 2], "n": [2000, 1000, 2000]}

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import lines as L
+from tillcast.operators.baskets import frequent_sets
 from tillcast.operators.features import dated_identified_lines
 from tillcast.settings import DEFAULT_RULES, LineRules
 from tillcast.sources.tables import checkpointed
@@ -86,18 +86,15 @@ def cancellation_matches(lines: DataFrame, rules: LineRules = DEFAULT_RULES) ->
 def frequent_baskets(lines: DataFrame, percent: int = 1, rules: LineRules = DEFAULT_RULES) -> DataFrame:
     """All sets of items that occur together on at least ``percent`` percent of the purchase invoices.
 
-    The sets are found exactly, by prefix trees over the frequent items that are
-    dealt to the tasks by item.
+    The sets are found exactly, by counting candidates of growing size.
     """
     purchases = lines.where(F.col("invoice").isNotNull() & ~L.is_cancellation("invoice", rules))
     baskets = checkpointed(purchases.groupBy("invoice").agg(F.collect_set("stock_code").alias("items")).select("items"))
     total = baskets.count()
     least = max(1, -(-total * percent // 100))
-    # Half a basket below the least count: the share times the total may be rounded either way.
-    model = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / max(total, 1)).fit(baskets)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"),
+    return frequent_sets(baskets, least).select(
+        "items",
         F.size("items").cast("bigint").alias("item_count"),
-        F.col("freq").alias("baskets"),
-        (F.col("freq") / F.lit(total)).alias("support"),
+        "baskets",
+        (F.col("baskets") / F.lit(total)).alias("support"),
     )
