@@ -311,6 +311,24 @@ def test_earlier_lines_stay_in_any_order_of_rows(spark):
     assert {r["doc_id"] for r in repeated_lines.repeated_lines(shuffled).collect()} == {*range(100, 140), *range(200, 240)}
 
 
+def test_long_lines_that_share_frequent_words_are_not_paired(spark, monkeypatch):
+    pairs = []
+
+    def watched(found, places, docs, verify=repeated_lines.verified):
+        pairs.extend(found.select("later", "earlier").collect())
+        return verify(found, places, docs)
+
+    monkeypatch.setattr(repeated_lines, "verified", watched)
+    draw = random.Random(33)
+    frequent = sentence(draw, 260).split(" ")
+    lines = [draw.sample(frequent, 150) for _ in range(200)]
+    # One line is nearly repeated.
+    lines.append([*lines[7][:145], "other"])
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(lines)], "doc_id long, text string")
+    assert [r["doc_id"] for r in repeated_lines.repeated_lines(table).collect()] == [200]
+    assert len(pairs) == 1
+
+
 def test_lines_of_one_template_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(repeated_lines, "TOGETHER", 40)
     largest = []
