@@ -15,6 +15,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,6 +114,17 @@ HISTORY = T.StructType(
 )
 
 
+def distinct_nearby(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of every batch without repeats.
+
+    Lines of one invoice arrive together and share most of their facts. Each row
+    that a stream de-duplicates costs a look at its state, so repeats go before.
+    """
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def customer_history(lines: DataFrame, month: str) -> DataFrame:
     """Totals and distinct counts of every customer before ``month``, and whether they have a line in it.
 
@@ -134,7 +148,8 @@ def customer_history(lines: DataFrame, month: str) -> DataFrame:
     fact = F.explode(F.array(*(F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in values.items()))).alias("fact")
     facts = history.select("customer_id", "is_c", fact).select("customer_id", "is_c", "fact.kind", "fact.value")
     unused = F.when(F.col("is_c"), F.lit("day")).otherwise(F.lit("invoice"))
-    fresh = facts.where(F.col("value").isNotNull() & (F.col("kind") != unused)).dropDuplicates(facts.columns)
+    known = facts.where(F.col("value").isNotNull() & (F.col("kind") != unused))
+    fresh = known.mapInArrow(distinct_nearby, known.schema).dropDuplicates(facts.columns)
     both = fresh.drop("value")
     for more in (history.drop("stock_code", "invoice"), buyers):
         both = both.unionByName(more, allowMissingColumns=True)
