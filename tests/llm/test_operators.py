@@ -265,6 +265,21 @@ def test_lists_of_one_word_set_are_left_out(rows):
     assert found == sorted(e for e in sets if sum(k == e[0] for k, _ in sets) > 1)
 
 
+def test_list_entries_travel_packed_and_come_back_whole():
+    draw = np.random.default_rng(8)
+    keys = draw.integers(0, 2**63, 9000, dtype=np.uint64) * np.uint64(2)
+    keys = np.concatenate([keys, keys[:3000], keys[:500]])
+    contents, places = draw.integers(-(2**63), 2**63 - 1, len(keys)), draw.integers(0, 40, len(keys))
+    packs = [repeated_lines.packed([(keys[i::3], contents[i::3], places[i::3])]) for i in range(3)]
+    # A key, a word set and a place take 13 bytes; rows of their own would take twice as many.
+    assert sum(len(x) for batch in packs for x in batch["entries"].to_pylist()) == 13 * len(keys)
+    batches = pa.Table.from_batches(packs).sort_by("pack").combine_chunks().to_batches(100)
+    found = [(r["content"], r["place"]) for b in repeated_lines.unpacked(iter(batches)) for r in b.to_pylist()]
+    # Keys that occur once are left out.
+    again = np.isin(keys, keys[:3000])
+    assert sorted(found) == sorted(zip(contents[again].tolist(), places[again].tolist(), strict=True))
+
+
 def test_repeated_lines_equal_all_pairs(spark, texts, empty):
     draw = random.Random(2)
     base = [sentence(draw, n) for n in (5, 9, 14, 30, 60)]
