@@ -265,6 +265,13 @@ def test_lists_of_one_word_set_are_left_out(rows):
     assert found == sorted(e for e in sets if sum(k == e[0] for k, _ in sets) > 1)
 
 
+@pytest.mark.parametrize("owners", [1, 50, 1 << 17])
+def test_order_inside_owners_is_that_of_a_plain_sort(owners):
+    draw = np.random.default_rng(owners)
+    owner, values = np.sort(draw.integers(0, owners, 5000)), draw.integers(0, 2**63, 5000, dtype=np.uint64)
+    assert repeated_lines.order_inside(owner, values).tolist() == np.lexsort((values, owner)).tolist()
+
+
 def test_list_entries_travel_packed_and_come_back_whole():
     draw = np.random.default_rng(8)
     keys = draw.integers(0, 2**63, 9000, dtype=np.uint64) * np.uint64(2)
